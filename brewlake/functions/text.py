@@ -49,9 +49,17 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(F.trim(_col(c)), F.lit("")) == F.lit("")
 
 
+# Any character that is not Unicode white space nor U+001C..U+001F.
+_UNICODE_NON_SPACE = "(?U)[^\\s\\x1c-\\x1f]"
+
+
 def is_blank_unicode(c: Column | str) -> Column:
-    """True when empty or only Unicode white space (null gives null)."""
-    return strip_unicode(c) == F.lit("")
+    """True when empty or only Unicode white space (null gives null).
+
+    Searches for one non-space character, which stops at the first one found, instead
+    of stripping the whole text.
+    """
+    return ~_col(c).rlike(_UNICODE_NON_SPACE)
 
 
 def partition_slug(c: Column | str) -> Column:

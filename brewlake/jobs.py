@@ -325,3 +325,105 @@ def _fetched(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def check_payload(spark: SparkSession, folder: str) -> DataFrame:
     records, ok_runs = _fetched(spark, folder)
     return quality.check_payload(records, ok_runs)
+
+
+# Writing jobs -----------------------------------------------------------------------------
+
+def _lake(spark: SparkSession, name: str):
+    from brewlake.sources.lake import Lake, default_lake_root
+
+    return Lake(default_lake_root(spark, name))
+
+
+def sink_bronze_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every run that passes fetch and payload checks as JSON lines, then read it back."""
+    from brewlake.functions.runs import ingestion_date_of
+    from brewlake.sources.lake import read_bronze, write_bronze
+
+    records, ok_runs = _fetched(spark, folder)
+    gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
+    landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
+    lake = _lake(spark, "sink_bronze_jsonl")
+    write_bronze(landed, lake)
+    return read_bronze(spark, lake).join(gate, "run_id", "left_semi")
+
+
+def sink_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver of every landed run partitioned by country and state slug; read it back."""
+    from brewlake.sources.lake import read_silver, write_silver
+
+    lake = _lake(spark, "sink_silver_partitioned")
+    write_silver(_silver(spark, folder), lake)
+    return read_silver(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
+
+
+def sink_gold_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Write gold of every landed run under its run id; read it back."""
+    from brewlake.sources.lake import read_gold, write_gold
+
+    lake = _lake(spark, "sink_gold_parquet")
+    write_gold(_gold(spark, folder), lake)
+    return read_gold(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
+
+
+def scan_silver_partition(
+    spark: SparkSession, folder: str, run_id: str = "20260601T060000Z",
+    country_partition: str = "united_states", state_partition: str = "california",
+) -> DataFrame:
+    """Read one run's silver for one country and state slug; the filters prune directories."""
+    from brewlake.sources.lake import read_silver, write_silver
+
+    lake = _lake(spark, "sink_silver_partitioned")
+    write_silver(_silver(spark, folder), lake)
+    return read_silver(spark, lake).where(
+        (F.col("run_id") == F.lit(run_id)) & (F.col("country_partition") == F.lit(country_partition))
+        & (F.col("state_partition") == F.lit(state_partition))
+    )
+
+
+def bronze_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine unusable landed lines into their own table (bronze is untouched); read back."""
+    from brewlake.sources.lake import QUARANTINE_SCHEMA
+
+    lake = _lake(spark, "bronze_bad_lines")
+    bad = diagnostics.bronze_bad_lines(_bronze(spark, folder))
+    bad.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(lake.quarantine)
+    back = spark.read.schema(QUARANTINE_SCHEMA).parquet(lake.quarantine)
+    return back.join(_run_ids(spark, folder), "run_id", "left_semi").select(
+        "run_id", "ingestion_date", "file_name", "line_no", "reason", "payload"
+    )
+
+
+def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The full flow for every run of the API response log."""
+    from brewlake.plans.medallion import medallion_run as run_all
+
+    return run_all(_api(spark, folder), _lake(spark, "medallion_run"))
+
+
+def bronze_reprocess_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild silver, gold and the record of every landed run from bronze."""
+    from brewlake.plans.medallion import reprocess_runs
+
+    return reprocess_runs(_bronze(spark, folder), _lake(spark, "bronze_reprocess_runs"))
+
+
+def restart_unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish landed runs whose current record is not a success (or that left none)."""
+    from brewlake.plans.recovery import restart_unfinished
+
+    return restart_unfinished(_bronze(spark, folder), _run_log(spark, folder), _lake(spark, "restart_unfinished_runs"))
+
+
+def scheduled_medallion_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled entry point: each fetched run with up to two retries, marking completions."""
+    from brewlake.plans.recovery import scheduled_runs
+
+    return scheduled_runs(_api(spark, folder), _lake(spark, "scheduled_medallion_run"))
+
+
+def sink_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Record every reprocessed run in the run table over the existing records; read it back."""
+    from brewlake.plans.recovery import audit_reprocessed
+
+    return audit_reprocessed(_bronze(spark, folder), _run_log(spark, folder), _lake(spark, "sink_run_audit"))

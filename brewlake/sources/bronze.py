@@ -10,14 +10,13 @@ from brewlake.functions.text import is_blank_unicode
 from brewlake.schema import RAW_FIELDS, RAW_SCHEMA, RAW_TEXT_FIELDS
 
 
-def raw_fields(payload: Column) -> list[Column]:
-    """The 17 raw fields of one payload, permissively.
+def raw_fields(payload: Column, parsed: Column) -> list[Column]:
+    """The 17 raw fields of one payload, permissively, from its parsed struct.
 
     Absent and JSON-null fields are null, unknown fields are dropped, a number standing in
     a text field keeps its literal text, ``is_closed`` is set only from JSON true/false, and
-    text that is not one JSON object yields all nulls.  The payload is parsed once.
+    text that is not one JSON object yields all nulls.
     """
-    parsed = F.from_json(payload, RAW_SCHEMA)
     cols = [exact_number_text(payload, f, parsed[f]).alias(f) for f in RAW_TEXT_FIELDS]
     cols.append(parsed["is_closed"].alias("is_closed"))
     return cols
@@ -30,10 +29,16 @@ def is_blank_line(payload: Column | str) -> Column:
 
 
 def parse_records(lines: DataFrame, payload: str = "payload") -> DataFrame:
-    """Turn each non-blank line into one raw record, keeping every other column as identity."""
+    """Turn each non-blank line into one raw record, keeping every other column as identity.
+
+    The payload is parsed once into a struct column and the fields are read from that
+    column in a second projection.  Reading fields straight off ``from_json`` would let
+    the optimizer split it into one single-field parse per field.
+    """
     keep = [c for c in lines.columns if c != payload]
     p = F.col(payload)
-    return lines.where(~is_blank_line(p)).select(*keep, *raw_fields(p))
+    parsed = lines.where(~is_blank_line(p)).select(*keep, p, F.from_json(p, RAW_SCHEMA).alias("_parsed"))
+    return parsed.select(*keep, *raw_fields(F.col(payload), F.col("_parsed")))
 
 
 def scan_bronze_json(bronze_lines: DataFrame) -> DataFrame:

@@ -116,6 +116,20 @@ class Lake:
         return f"{self.runs}/run_id={run_id}"
 
 
+def spread_for_write(df: DataFrame, keys: list[str], tiebreak: list) -> DataFrame:
+    """Range-partition on the directory keys plus a row-level tiebreak before a
+    partitioned write.
+
+    Each task then writes a contiguous key range: small directories share a task (few
+    files), while a directory holding a large share of the rows (most breweries sit in a
+    few countries) is split over several tasks by the tiebreak instead of landing on one.
+    The task count is the session's shuffle partition setting, sized by the caller.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(k).asc_nulls_first() for k in keys] + [t if not isinstance(t, str) else F.col(t) for t in tiebreak]
+    return df.repartitionByRange(n, *cols)
+
+
 def _replace_runs(writer, fmt: str, path: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).save(path)
 
@@ -127,7 +141,8 @@ def write_bronze(records: DataFrame, lake: Lake, payload: str = "payload") -> No
     written verbatim as one line, so unknown fields and explicit nulls are kept.
     """
     out = records.select(F.col(payload).alias("value"), "ingestion_date", "run_id")
-    _replace_runs(out.repartition("ingestion_date", "run_id").write.partitionBy("ingestion_date", "run_id"), "text", lake.bronze)
+    out = spread_for_write(out, ["ingestion_date", "run_id"], [F.xxhash64("value")])
+    _replace_runs(out.write.partitionBy("ingestion_date", "run_id"), "text", lake.bronze)
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -138,13 +153,9 @@ def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def write_silver(silver: DataFrame, lake: Lake) -> None:
-    """Silver as Parquet under ``run_id=/country_partition=/state_partition=``.
-
-    The rebalance hint lets adaptive execution split a heavy location (most rows sit in
-    a few countries) over several writer tasks instead of hashing it onto one.
-    """
+    """Silver as Parquet under ``run_id=/country_partition=/state_partition=``."""
     keys = ["run_id", *SILVER_LAYOUT]
-    out = silver.select(*SILVER_COLUMNS).hint("rebalance", *keys)
+    out = spread_for_write(silver.select(*SILVER_COLUMNS), keys, ["id"])
     _replace_runs(out.write.partitionBy(*keys), "parquet", lake.silver)
 
 
@@ -155,7 +166,7 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def write_gold(gold: DataFrame, lake: Lake) -> None:
     """Gold as Parquet under ``run_id=``, without further partitioning."""
-    out = gold.select(*GOLD_COLUMNS).repartition("run_id")
+    out = spread_for_write(gold.select(*GOLD_COLUMNS), ["run_id"], ["country", "state", "city", "brewery_type"])
     _replace_runs(out.write.partitionBy("run_id"), "parquet", lake.gold)
 
 
@@ -180,3 +191,23 @@ def read_run_records(spark: SparkSession, lake: Lake) -> DataFrame:
             raise
         return spark.createDataFrame([], RUN_RECORD_SCHEMA)
     return df.select(*RUN_RECORD_COLUMNS)
+
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("ingestion_date", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+])
+
+
+def seed_run_records(run_log: DataFrame) -> DataFrame:
+    """Existing run-log rows shaped as run-table records (columns the log lacks are null)."""
+    have = set(run_log.columns)
+    cols = [
+        F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in RUN_RECORD_SCHEMA.fields
+    ]
+    return run_log.select(*cols)
