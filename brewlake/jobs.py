@@ -427,3 +427,29 @@ def sink_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     from brewlake.plans.recovery import audit_reprocessed
 
     return audit_reprocessed(_bronze(spark, folder), _run_log(spark, folder), _lake(spark, "sink_run_audit"))
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def _stream_checkpoint(spark: SparkSession, name: str) -> str:
+    from brewlake.sources.lake import default_lake_root
+
+    return default_lake_root(spark, name) + "/_checkpoint"
+
+
+def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver maintained from bronze lines read as a stream; the end state equals batch silver."""
+    from brewlake.streaming.bronze import run_bronze_stream
+
+    lake = _lake(spark, "stream_bronze")
+    tables = run_bronze_stream(spark, f"{folder.rstrip('/')}/bronze_lines.parquet", lake, _stream_checkpoint(spark, "stream_bronze"))
+    return tables.read_silver(spark)
+
+
+def stream_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold counts maintained from bronze lines read as a stream."""
+    from brewlake.streaming.bronze import run_bronze_stream
+
+    lake = _lake(spark, "stream_bronze")
+    tables = run_bronze_stream(spark, f"{folder.rstrip('/')}/bronze_lines.parquet", lake, _stream_checkpoint(spark, "stream_bronze"))
+    return tables.read_gold(spark)
