@@ -453,3 +453,19 @@ def stream_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "stream_bronze")
     tables = run_bronze_stream(spark, f"{folder.rstrip('/')}/bronze_lines.parquet", lake, _stream_checkpoint(spark, "stream_bronze"))
     return tables.read_gold(spark)
+
+
+def stream_page_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly attempts and failures per feed from the response log read as a stream."""
+    from brewlake.streaming.pages import run_page_failures_stream
+
+    lake = _lake(spark, "stream_page_failures")
+    return run_page_failures_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_page_failures"))
+
+
+def stream_pages_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze landed from the response log read as a stream; equals the batch landing."""
+    from brewlake.streaming.pages import run_pages_to_bronze_stream
+
+    lake = _lake(spark, "stream_pages_to_bronze")
+    return run_pages_to_bronze_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_pages_to_bronze"))
