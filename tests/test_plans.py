@@ -1,5 +1,6 @@
 """Plan checks: pruning reaches the scan and the hot path stays inside the JVM."""
 
+import os
 import re
 
 from brewlake import jobs
@@ -22,8 +23,12 @@ def test_silver_read_prunes_partitions(spark, data_dir, scratch):
     df = read_silver(spark, lake).where("run_id = '20260601T060000Z' AND country_partition = 'united_states' AND state_partition = 'california'")
     plan = _plan(df)
     assert re.search(r"PartitionFilters: \[.*\(run_id#\d+ = 20260601T060000Z\).*\(state_partition#\d+ = california\)", plan)
-    files = df._jdf.inputFiles()
-    assert len(files) > 0 and all("run_id=20260601T060000Z/country_partition=united_states/state_partition=california" in f for f in files)
+    rows = df.collect()
+    assert rows and all(r.state_partition == "california" for r in rows)
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    files_read = scan.metrics().apply("numFiles").value()
+    folder = f"{scratch}/silver/run_id=20260601T060000Z/country_partition=united_states/state_partition=california"
+    assert files_read == len([f for f in os.listdir(folder) if f.endswith(".parquet")])
 
 
 def test_latest_directory_filter_reaches_scan(spark, data_dir):
