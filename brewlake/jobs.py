@@ -329,10 +329,17 @@ def check_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 # Writing jobs -----------------------------------------------------------------------------
 
-def _lake(spark: SparkSession, name: str):
+def _lake_name(name: str, folder: str) -> str:
+    """A job's lake is kept per input folder, so jobs over different tables never share one."""
+    import hashlib
+
+    return f"{name}/{hashlib.sha1(folder.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
+
+
+def _lake(spark: SparkSession, name: str, folder: str):
     from brewlake.sources.lake import Lake, default_lake_root
 
-    return Lake(default_lake_root(spark, name))
+    return Lake(default_lake_root(spark, _lake_name(name, folder)))
 
 
 def sink_bronze_jsonl(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +350,7 @@ def sink_bronze_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     records, ok_runs = _fetched(spark, folder)
     gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
     landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
-    lake = _lake(spark, "sink_bronze_jsonl")
+    lake = _lake(spark, "sink_bronze_jsonl", folder)
     write_bronze(landed, lake)
     return read_bronze(spark, lake).join(gate, "run_id", "left_semi")
 
@@ -352,7 +359,7 @@ def sink_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver of every landed run partitioned by country and state slug; read it back."""
     from brewlake.sources.lake import read_silver, write_silver
 
-    lake = _lake(spark, "sink_silver_partitioned")
+    lake = _lake(spark, "sink_silver_partitioned", folder)
     write_silver(_silver(spark, folder), lake)
     return read_silver(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
 
@@ -361,7 +368,7 @@ def sink_gold_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write gold of every landed run under its run id; read it back."""
     from brewlake.sources.lake import read_gold, write_gold
 
-    lake = _lake(spark, "sink_gold_parquet")
+    lake = _lake(spark, "sink_gold_parquet", folder)
     write_gold(_gold(spark, folder), lake)
     return read_gold(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
 
@@ -373,7 +380,7 @@ def scan_silver_partition(
     """Read one run's silver for one country and state slug; the filters prune directories."""
     from brewlake.sources.lake import read_silver, write_silver
 
-    lake = _lake(spark, "sink_silver_partitioned")
+    lake = _lake(spark, "sink_silver_partitioned", folder)
     write_silver(_silver(spark, folder), lake)
     return read_silver(spark, lake).where(
         (F.col("run_id") == F.lit(run_id)) & (F.col("country_partition") == F.lit(country_partition))
@@ -385,7 +392,7 @@ def bronze_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine unusable landed lines into their own table (bronze is untouched); read back."""
     from brewlake.sources.lake import QUARANTINE_SCHEMA
 
-    lake = _lake(spark, "bronze_bad_lines")
+    lake = _lake(spark, "bronze_bad_lines", folder)
     bad = diagnostics.bronze_bad_lines(_bronze(spark, folder))
     bad.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(lake.quarantine)
     back = spark.read.schema(QUARANTINE_SCHEMA).parquet(lake.quarantine)
@@ -398,51 +405,51 @@ def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
     """The full flow for every run of the API response log."""
     from brewlake.plans.medallion import medallion_run as run_all
 
-    return run_all(_api(spark, folder), _lake(spark, "medallion_run"))
+    return run_all(_api(spark, folder), _lake(spark, "medallion_run", folder))
 
 
 def bronze_reprocess_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver, gold and the record of every landed run from bronze."""
     from brewlake.plans.medallion import reprocess_runs
 
-    return reprocess_runs(_bronze(spark, folder), _lake(spark, "bronze_reprocess_runs"))
+    return reprocess_runs(_bronze(spark, folder), _lake(spark, "bronze_reprocess_runs", folder))
 
 
 def restart_unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Finish landed runs whose current record is not a success (or that left none)."""
     from brewlake.plans.recovery import restart_unfinished
 
-    return restart_unfinished(_bronze(spark, folder), _run_log(spark, folder), _lake(spark, "restart_unfinished_runs"))
+    return restart_unfinished(_bronze(spark, folder), _run_log(spark, folder), _lake(spark, "restart_unfinished_runs", folder))
 
 
 def scheduled_medallion_run(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled entry point: each fetched run with up to two retries, marking completions."""
     from brewlake.plans.recovery import scheduled_runs
 
-    return scheduled_runs(_api(spark, folder), _lake(spark, "scheduled_medallion_run"))
+    return scheduled_runs(_api(spark, folder), _lake(spark, "scheduled_medallion_run", folder))
 
 
 def sink_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Record every reprocessed run in the run table over the existing records; read it back."""
     from brewlake.plans.recovery import audit_reprocessed
 
-    return audit_reprocessed(_bronze(spark, folder), _run_log(spark, folder), _lake(spark, "sink_run_audit"))
+    return audit_reprocessed(_bronze(spark, folder), _run_log(spark, folder), _lake(spark, "sink_run_audit", folder))
 
 
 # Streams ----------------------------------------------------------------------------------
 
-def _stream_checkpoint(spark: SparkSession, name: str) -> str:
+def _stream_checkpoint(spark: SparkSession, name: str, folder: str) -> str:
     from brewlake.sources.lake import default_lake_root
 
-    return default_lake_root(spark, name) + "/_checkpoint"
+    return default_lake_root(spark, _lake_name(name, folder)) + "/_checkpoint"
 
 
 def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver maintained from bronze lines read as a stream; the end state equals batch silver."""
     from brewlake.streaming.bronze import run_bronze_stream
 
-    lake = _lake(spark, "stream_bronze")
-    tables = run_bronze_stream(spark, f"{folder.rstrip('/')}/bronze_lines.parquet", lake, _stream_checkpoint(spark, "stream_bronze"))
+    lake = _lake(spark, "stream_bronze", folder)
+    tables = run_bronze_stream(spark, f"{folder.rstrip('/')}/bronze_lines.parquet", lake, _stream_checkpoint(spark, "stream_bronze", folder))
     return tables.read_silver(spark)
 
 
@@ -450,8 +457,8 @@ def stream_bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Gold counts maintained from bronze lines read as a stream."""
     from brewlake.streaming.bronze import run_bronze_stream
 
-    lake = _lake(spark, "stream_bronze")
-    tables = run_bronze_stream(spark, f"{folder.rstrip('/')}/bronze_lines.parquet", lake, _stream_checkpoint(spark, "stream_bronze"))
+    lake = _lake(spark, "stream_bronze", folder)
+    tables = run_bronze_stream(spark, f"{folder.rstrip('/')}/bronze_lines.parquet", lake, _stream_checkpoint(spark, "stream_bronze", folder))
     return tables.read_gold(spark)
 
 
@@ -459,16 +466,16 @@ def stream_page_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly attempts and failures per feed from the response log read as a stream."""
     from brewlake.streaming.pages import run_page_failures_stream
 
-    lake = _lake(spark, "stream_page_failures")
-    return run_page_failures_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_page_failures"))
+    lake = _lake(spark, "stream_page_failures", folder)
+    return run_page_failures_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_page_failures", folder))
 
 
 def stream_pages_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze landed from the response log read as a stream; equals the batch landing."""
     from brewlake.streaming.pages import run_pages_to_bronze_stream
 
-    lake = _lake(spark, "stream_pages_to_bronze")
-    return run_pages_to_bronze_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_pages_to_bronze"))
+    lake = _lake(spark, "stream_pages_to_bronze", folder)
+    return run_pages_to_bronze_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_pages_to_bronze", folder))
 
 
 def fetch_live_api(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,8 +93,9 @@ SETTLED_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("landed", T.BooleanType()),
     T.StructField("settled_at_epoch", T.LongType()),
 ])
-# A run is settled once the log has moved this far past its last request.
-DEFAULT_SETTLE_AFTER = dt.timedelta(hours=24)
+# A run is settled once the log has moved this far past its last request (attempts are
+# logged up to about a day late; runs are a week apart).
+DEFAULT_SETTLE_AFTER = dt.timedelta(days=3)
 
 
 def _settle(lake: Lake, spark: SparkSession, epoch: int, horizon) -> None:

@@ -1,6 +1,7 @@
 """Streams fed in shuffled batches end in the same state as the batch jobs, and resume cleanly."""
 
 import glob
+import os
 import shutil
 import tempfile
 
@@ -30,7 +31,10 @@ def _chunks(spark, table_path, parts=3, order=None):
         df.where((F.col("_k") >= i / parts) & (F.col("_k") < (i + 1) / parts)).drop("_k").coalesce(1).write.parquet(f"{src}/c{name}")
     flat = tempfile.mkdtemp(prefix="brewlake-stream-src-")
     for n, f in enumerate(sorted(glob.glob(f"{src}/c*/*.parquet"))):
-        shutil.copy(f, f"{flat}/part-{n:03d}.parquet")
+        target = f"{flat}/part-{n:03d}.parquet"
+        shutil.copy(f, target)
+        # the file source takes files in modification-time order
+        os.utime(target, (1_700_000_000 + 60 * n, 1_700_000_000 + 60 * n))
     return flat
 
 
@@ -57,12 +61,12 @@ def test_page_streams_equal_batch(spark, data_dir, scratch):
     landed = run_pages_to_bronze_stream(spark, source, Lake(scratch + "/any"), tempfile.mkdtemp(prefix="brewlake-cp-"),
                                         max_files_per_trigger=1, settle_after=dt.timedelta(days=3650))
     assert sorted(landed.collect()) == batch
-    # Log order: runs settle while the stream runs, once it has moved a day past them.
+    # Log order: runs settle while the stream runs, once it has moved well past them; the
+    # second call resumes from the saved progress and settles the rest.
     ordered = _chunks(spark, f"{folder}/api_pages.parquet", order="logged_at")
-    landed = run_pages_to_bronze_stream(spark, ordered, Lake(scratch + "/ordered"), tempfile.mkdtemp(prefix="brewlake-cp-"),
-                                        max_files_per_trigger=1, log_complete=False)
+    cp = tempfile.mkdtemp(prefix="brewlake-cp-")
+    landed = run_pages_to_bronze_stream(spark, ordered, Lake(scratch + "/ordered"), cp, max_files_per_trigger=1, log_complete=False)
     settled = spark.read.parquet(scratch + "/ordered/stream/pages/_settled").select("run_id").distinct().count()
     assert settled > 0
-    landed = run_pages_to_bronze_stream(spark, ordered, Lake(scratch + "/ordered"), tempfile.mkdtemp(prefix="brewlake-cp-"),
-                                        max_files_per_trigger=1)
+    landed = run_pages_to_bronze_stream(spark, ordered, Lake(scratch + "/ordered"), cp, max_files_per_trigger=1)
     assert sorted(landed.collect()) == batch
