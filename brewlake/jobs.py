@@ -102,8 +102,9 @@ def sort_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 # Layer metrics and gates ------------------------------------------------------------------
 
-def _source_counts(spark: SparkSession, folder: str) -> DataFrame:
-    counts = _records(spark, folder).groupBy("run_id").agg(F.count(F.lit(1)).alias("source_rows"))
+def _source_counts(spark: SparkSession, folder: str, records: DataFrame | None = None) -> DataFrame:
+    rec = records if records is not None else _records(spark, folder)
+    counts = rec.groupBy("run_id").agg(F.count(F.lit(1)).alias("source_rows"))
     return _run_ids(spark, folder).join(counts, "run_id", "left").fillna(0, ["source_rows"])
 
 
@@ -115,16 +116,22 @@ def profile_gold(spark: SparkSession, folder: str) -> DataFrame:
     return agg.profile_gold(_gold(spark, folder), groups=_run_ids(spark, folder))
 
 
+def _layer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, silver and gold metrics of every landed run, from one pass over bronze."""
+    silver = build_silver(_records(spark, folder), copies="copies")
+    return agg.layer_metrics(silver, _run_ids(spark, folder))
+
+
 def check_silver(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_silver(_source_counts(spark, folder), profile_silver(spark, folder))
+    return quality.silver_rules(_layer_metrics(spark, folder))
 
 
 def warn_silver(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.warn_silver(_source_counts(spark, folder), profile_silver(spark, folder))
+    return quality.silver_warnings(_layer_metrics(spark, folder))
 
 
 def reconcile_gold(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.reconcile_gold(profile_gold(spark, folder), profile_silver(spark, folder))
+    return quality.gold_rules(_layer_metrics(spark, folder))
 
 
 # Published snapshots ----------------------------------------------------------------------

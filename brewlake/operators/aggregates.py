@@ -68,6 +68,34 @@ def profile_gold(gold: DataFrame, by: Sequence[str] = ("run_id",), groups: DataF
     return _zero_fill(metrics, groups, by, GOLD_METRICS)
 
 
+def layer_metrics(silver: DataFrame, groups: DataFrame, copies: str = "copies", by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Raw, silver and gold metrics of every group from one aggregation of silver.
+
+    ``silver`` carries ``copies`` (raw records per id, see ``silver_transform``).  Silver
+    is first counted per group and gold dimensions, which is the gold table itself plus
+    per-group sums, and that small table is rolled up once.  Gives ``source_rows``, the
+    ``profile_silver`` columns and the ``profile_gold`` columns prefixed ``gold_``.
+    """
+    gold = silver.groupBy(*by, *GOLD_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("brewery_count"), F.sum(copies).alias("_src"),
+        F.count_if(is_blank("id")).alias("_bid"), F.count_if(is_blank("name")).alias("_bname"),
+    )
+    rows = F.col("brewery_count")
+    no_location = is_blank("city") & is_blank("state") & is_blank("country")
+    m = gold.groupBy(*by).agg(
+        F.sum("_src").alias("source_rows"),
+        F.sum(rows).alias("row_count"), F.sum("_bid").alias("null_id_count"), F.sum("_bname").alias("null_name_count"),
+        F.sum(F.when(is_blank("country"), rows).otherwise(0)).alias("null_country_count"),
+        F.sum(F.when(is_blank("brewery_type"), rows).otherwise(0)).alias("null_brewery_type_count"),
+        F.sum(F.when(no_location, rows).otherwise(0)).alias("records_without_location_count"),
+        F.count(F.lit(1)).alias("gold_row_count"), F.sum(rows).alias("gold_aggregated_brewery_count"),
+        F.count_distinct("brewery_type").alias("gold_brewery_type_count"),
+        F.count_distinct(location_key()).alias("gold_location_count"),
+    )
+    names = ["source_rows", *SILVER_METRICS, *["gold_" + c for c in GOLD_METRICS]]
+    return _zero_fill(m, groups, by, names)
+
+
 def total_measure(gold: DataFrame, by: Sequence[str] = ("run_id",), measure: str = "brewery_count", name: str = "brewery_total") -> DataFrame:
     """Sum of the measure per group, null read as 0 (0 when every value is null)."""
     return gold.groupBy(*by).agg(F.coalesce(F.sum(F.coalesce(F.col(measure), F.lit(0))), F.lit(0)).cast("bigint").alias(name))

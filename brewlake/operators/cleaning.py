@@ -51,15 +51,18 @@ def blank_flags(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("no_location", F.col("city_blank") & F.col("state_blank") & F.col("country_blank"))
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One whole row per ``keys``: the row with the smallest ``order`` (ascending, nulls first).
 
     Written as ``min(struct(order..., rest...))`` so the aggregation combines map-side:
     a key holding a large share of the rows is reduced inside each input task before the
     shuffle instead of being gathered into one task.  Null keys form one group.  ``order``
-    must identify a row within its key for the survivor to be unique.
+    must identify a row within its key for the survivor to be unique.  With ``count_as``
+    the number of rows of each key is added under that name.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(*keys, *[F.col("_first")[c].alias(c) for c in order + rest]).select(*df.columns)
+    extra = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"), *extra)
+    out = first.select(*keys, *[F.col("_first")[c].alias(c) for c in order + rest], *([count_as] if count_as else []))
+    return out.select(*df.columns, *([count_as] if count_as else []))

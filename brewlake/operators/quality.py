@@ -55,37 +55,57 @@ def check_payload(records: DataFrame, runs: DataFrame, by: Sequence[str] = ("run
     ])
 
 
-def check_silver(source_counts: DataFrame, silver_profile: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Silver gate: not empty, no blank ids, no more rows than raw records.
-
-    ``source_counts`` has ``(<by>, source_rows)``; ``silver_profile`` is ``profile_silver``.
-    """
-    j = source_counts.join(silver_profile, list(by), "left").fillna(0)
-    return _rules(j, by, [
+def silver_rules(m: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Silver gate over metrics with ``source_rows`` and the ``profile_silver`` columns."""
+    return _rules(m, by, [
         _rule(1, "silver_not_empty", "error", F.col("row_count"), (F.col("source_rows") > 0) & (F.col("row_count") > 0)),
         _rule(2, "no_blank_ids", "error", F.col("null_id_count"), F.col("null_id_count") == 0),
         _rule(3, "not_more_than_source", "error", F.col("row_count"), F.col("row_count") <= F.col("source_rows")),
     ])
 
 
-def warn_silver(source_counts: DataFrame, silver_profile: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Silver warnings with their counts, and the duplicate ids removed (raw minus silver)."""
-    j = source_counts.join(silver_profile, list(by), "left").fillna(0)
-    named = {
-        "missing_location": "records_without_location_count",
-        "missing_country": "null_country_count",
-        "missing_name": "null_name_count",
-        "missing_type": "null_brewery_type_count",
-    }
-    fired = sum((F.when(F.col(src) > 0, 1).otherwise(0) for src in named.values()), F.lit(0))
-    return j.select(
+_WARNINGS = {
+    "missing_location": "records_without_location_count",
+    "missing_country": "null_country_count",
+    "missing_name": "null_name_count",
+    "missing_type": "null_brewery_type_count",
+}
+
+
+def silver_warnings(m: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Silver warning counts and duplicate ids removed, over the same metrics."""
+    fired = sum((F.when(F.col(src) > 0, 1).otherwise(0) for src in _WARNINGS.values()), F.lit(0))
+    return m.select(
         *by,
         (F.col("source_rows") - F.col("row_count")).cast("bigint").alias("duplicate_ids_removed"),
-        *[F.col(src).cast("bigint").alias(name) for name, src in named.items()],
+        *[F.col(src).cast("bigint").alias(name) for name, src in _WARNINGS.items()],
         fired.cast("int").alias("warning_count"),
     )
 
 
+def gold_rules(m: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Gold gate over metrics with ``row_count`` (silver) and the ``gold_`` profile columns."""
+    return _rules(m, by, [
+        _rule(1, "gold_not_empty", "error", F.col("gold_row_count"), F.col("gold_row_count") > 0),
+        _rule(2, "total_matches_silver", "error", F.col("gold_aggregated_brewery_count"),
+              F.col("gold_aggregated_brewery_count") == F.col("row_count")),
+        _rule(3, "has_location", "warning", F.col("gold_location_count"), F.col("gold_location_count") > 0),
+    ])
+
+
+def check_silver(source_counts: DataFrame, silver_profile: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Silver gate: not empty, no blank ids, no more rows than raw records.
+
+    ``source_counts`` has ``(<by>, source_rows)``; ``silver_profile`` is ``profile_silver``.
+    """
+    return silver_rules(source_counts.join(silver_profile, list(by), "left").fillna(0), by)
+
+
+def warn_silver(source_counts: DataFrame, silver_profile: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Silver warnings with their counts, and the duplicate ids removed (raw minus silver)."""
+    return silver_warnings(source_counts.join(silver_profile, list(by), "left").fillna(0), by)
+
+
 def silver_warning_texts(warnings: DataFrame) -> Column:
     """The warning sentences of ``warn_silver`` counts, in rule order (unfired ones dropped)."""
     texts = F.array(
@@ -99,13 +119,9 @@ def silver_warning_texts(warnings: DataFrame) -> Column:
 
 def reconcile_gold(gold_profile: DataFrame, silver_profile: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
     """Gold gate: not empty, total equals silver rows (errors); some location (warning)."""
-    s = silver_profile.select(*by, F.col("row_count").alias("silver_rows"))
-    j = s.join(gold_profile, list(by), "left").fillna(0)
-    return _rules(j, by, [
-        _rule(1, "gold_not_empty", "error", F.col("row_count"), F.col("row_count") > 0),
-        _rule(2, "total_matches_silver", "error", F.col("aggregated_brewery_count"), F.col("aggregated_brewery_count") == F.col("silver_rows")),
-        _rule(3, "has_location", "warning", F.col("location_count"), F.col("location_count") > 0),
-    ])
+    s = silver_profile.select(*by, "row_count")
+    g = gold_profile.select(*by, *[F.col(c).alias("gold_" + c) for c in gold_profile.columns if c not in by])
+    return gold_rules(s.join(g, list(by), "left").fillna(0), by)
 
 
 def gate_outcome(rules: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:

@@ -54,28 +54,29 @@ def _stage_map(timings: dict, reached: Sequence[tuple[str, Column]]) -> Column:
 
 
 def _gate_silver_gold(records: DataFrame, arrival: Sequence[str], runs: DataFrame):
-    """Silver and gold of ``records`` with every run's gate rows and outcome columns."""
-    silver = silver_transform(records, arrival=arrival).persist(StorageLevel.MEMORY_AND_DISK)
+    """Silver and gold of ``records`` with every run's gate outcome and metric columns.
+
+    Silver is built once and persisted; the raw, silver and gold metrics of all runs
+    come from one aggregation of it (see ``layer_metrics``).
+    """
+    with_copies = silver_transform(records, arrival=arrival, copies="copies").persist(StorageLevel.MEMORY_AND_DISK)
+    silver = with_copies.drop("copies")
     gold = agg.gold_counts(silver).persist(StorageLevel.MEMORY_AND_DISK)
-    source = runs.join(records.groupBy("run_id").agg(F.count(F.lit(1)).alias("source_rows")), "run_id", "left").fillna(0, ["source_rows"])
-    sp = agg.profile_silver(silver, groups=runs)
-    gp = agg.profile_gold(gold, groups=runs)
-    silver_gate = quality.gate_outcome(quality.check_silver(source, sp)).select(
+    m = agg.layer_metrics(with_copies, runs)
+    silver_gate = quality.gate_outcome(quality.silver_rules(m)).select(
         "run_id", F.col("gate_passed").alias("silver_ok"), F.col("failed_rule").alias("silver_rule"))
-    gold_gate = quality.gate_outcome(quality.reconcile_gold(gp, sp)).select(
+    gold_gate = quality.gate_outcome(quality.gold_rules(m)).select(
         "run_id", F.col("gate_passed").alias("gold_ok"), F.col("failed_rule").alias("gold_rule"),
         F.col("warnings_failed").alias("gold_warnings"))
-    warns = quality.warn_silver(source, sp)
+    warns = quality.silver_warnings(m)
     quality_cols = warns.select(
         "run_id", F.col("warning_count").alias("silver_warnings"),
-        quality.silver_warning_texts(warns).alias("silver_texts"),
-        F.col("duplicate_ids_removed"),
-    )
-    metrics = (
-        source.join(sp, "run_id", "left").join(gp.select("run_id", *[F.col(c).alias("gm_" + c) for c in agg.GOLD_METRICS]), "run_id", "left")
-        .join(silver_gate, "run_id").join(gold_gate, "run_id").join(quality_cols, "run_id")
+        quality.silver_warning_texts(warns).alias("silver_texts"), "duplicate_ids_removed",
     )
-    return silver, gold, metrics
+    metrics = m.join(silver_gate, "run_id").join(gold_gate, "run_id").join(quality_cols, "run_id")
+    gold_metric = {"gold_" + c for c in agg.GOLD_METRICS}
+    metrics = metrics.select(*[F.col(c).alias("gm_" + c[5:]) if c in gold_metric else F.col(c) for c in metrics.columns])
+    return with_copies, gold, metrics
 
 
 def _outcome_columns(m: DataFrame, fetch_checked: bool) -> DataFrame:

@@ -72,3 +72,27 @@ def test_restart_finishes_unfinished_runs_once(spark, scratch):
 def test_reprocess_counts(spark, scratch):
     out = reprocess_runs(spark.createDataFrame(edge_payloads(), LINES_DDL), Lake(scratch)).collect()[0]
     assert (out.status, out.raw_record_count, out.silver_row_count, out.gold_row_count, out.warning_count) == ("SUCCESS", 9, 8, 6, 4)
+
+
+def test_reprocess_outcomes_agree_with_gate_jobs(spark, data_dir):
+    from brewlake import jobs
+
+    folder = f"{data_dir}/odd"
+    out = {r.run_id: r for r in jobs.bronze_reprocess_runs(spark, folder).collect()}
+    silver_rules = jobs.check_silver(spark, folder).collect()
+    gold_rules = jobs.reconcile_gold(spark, folder).collect()
+    warns = {r.run_id: r for r in jobs.warn_silver(spark, folder).collect()}
+    profile = {r.run_id: r for r in jobs.profile_silver(spark, folder).collect()}
+    assert set(out) == set(warns)
+    for rid, o in out.items():
+        s_fail = sorted((r.seq, r.rule) for r in silver_rules if r.run_id == rid and not r.passed)
+        g_fail = sorted((r.seq, r.rule) for r in gold_rules if r.run_id == rid and not r.passed and r.severity == "error")
+        g_warn = [r for r in gold_rules if r.run_id == rid and r.severity == "warning" and not r.passed]
+        if s_fail:
+            assert (o.status, o.failed_stage, o.failed_rule) == ("FAILED", "silver", s_fail[0][1])
+        elif g_fail:
+            assert (o.status, o.failed_stage, o.failed_rule) == ("FAILED", "gold", g_fail[0][1])
+        else:
+            assert o.status == "SUCCESS" and o.warning_count == warns[rid].warning_count + len(g_warn)
+        assert o.raw_record_count == warns[rid].duplicate_ids_removed + profile[rid].row_count
+        assert o.silver_row_count == profile[rid].row_count
