@@ -24,8 +24,13 @@ PAGE_KEY = ["run_id", "feed", "page"]
 
 
 def distinct_responses(api_pages: DataFrame) -> DataFrame:
-    """The log with rows written twice (same ``response_id``) kept once."""
-    return api_pages.dropDuplicates(["response_id"])
+    """The log with rows written twice (same ``response_id``) kept once.
+
+    Copies of a response are identical, so they share their feed: the log is hash
+    partitioned once on (run_id, feed) and deduplicated inside that partitioning, which
+    the page aggregation and the per-feed window then reuse without another shuffle.
+    """
+    return api_pages.repartition(*FEED_KEY).dropDuplicates([*FEED_KEY, "response_id"])
 
 
 def backoff_seconds(attempts: Column) -> Column:
@@ -41,7 +46,6 @@ def resolve_pages(api_pages: DataFrame) -> DataFrame:
     ones are ignored; otherwise the page failed and the last failed attempt is reported.
     """
     rows = distinct_responses(api_pages).where(F.col("attempt").between(1, MAX_ATTEMPTS))
-    rows = rows.repartition(*FEED_KEY)
     ok = F.col("error").isNull()
     by_page = rows.groupBy(*PAGE_KEY).agg(
         F.min(F.when(ok, F.struct("attempt", "response_id", "status_code", "body"))).alias("_ok"),
