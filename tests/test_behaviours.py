@@ -1,4 +1,4 @@
-"""Behaviours of the original batch job, restated against this library's API."""
+"""Behaviours every batch run keeps: run ids, layer paths, slugs and the gates' verdicts."""
 
 import datetime as dt
 

@@ -14,6 +14,7 @@ def _scan(spark, payloads):
 
 
 def test_json_cases(spark):
+    # Lines made up for the test, including cut-off and invalid JSON on purpose.
     rows = _scan(spark, [
         '{"id": 1, "latitude": 35.2570, "extra": 1}',
         '{"id": "b", "is_closed": "yes"}',
@@ -67,6 +68,7 @@ def test_scan_matches_python_reader_on_whole_table(spark, data_dir):
 
 
 def test_bad_line_reasons(spark):
+    # Made-up lines, some deliberately not JSON objects.
     df = lines(spark, ['{"name": "x"}', '{"id": null}', '{"id": " \\t"}', '{"id": 7}', '{"id": "a"}', 'nope', '', '{"id": "\\u00a0"}'])
     got = {r.line_no: r.reason for r in diagnostics.bronze_bad_lines(df).collect()}
     assert got == {1: "id_absent", 2: "id_null", 3: "id_blank", 6: "not_object", 8: "id_blank"}

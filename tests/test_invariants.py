@@ -17,6 +17,7 @@ from tests.rows import lines
 text = st.one_of(st.none(), st.sampled_from(["", " ", "\t", "a", "A", " a ", "New  York", "São", "x ", "01", "a/b"]))
 record = st.fixed_dictionaries({"id": st.one_of(st.none(), st.sampled_from(["1", "2", "a", "A", " "])),
                                 "city": text, "state": text, "state_province": text, "country": text, "brewery_type": text})
+# Generated records, mixed with made-up broken lines.
 payload = st.one_of(record.map(json.dumps), st.sampled_from(["", "{bad", "null", "[1]"]))
 
 
