@@ -46,3 +46,11 @@ def test_position_equals_row_number(spark, rows):
     want = [tuple(r) for r in df.withColumn("pos", F.row_number().over(w)).collect()]
     # tied rows are identical here, so the whole rows with positions must agree
     assert Counter(got) == Counter(want)
+
+
+def test_position_splits_a_hot_run_of_identical_rows(spark):
+    hot = spark.range(3000).selectExpr("'g' AS g", "1 AS a").unionByName(spark.range(20).selectExpr("'g' AS g", "CAST(id AS INT) + 2 AS a"))
+    out = with_position(hot, ["g"], [F.col("a")])
+    assert sorted(r.pos for r in out.collect()) == list(range(1, 3021))
+    per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_task) < 3000
