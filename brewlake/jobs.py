@@ -502,3 +502,15 @@ def fetch_live_api(spark: SparkSession, folder: str) -> DataFrame:
     staged = fetch_feeds(feeds, fresh_folder(spark, "fetch_live_api"), PageFetcher(ReplayTransport(), no_wait),
                          wave_pages=4, extra=with_recorded)
     return api.resolve_pages(staged)
+
+
+# Monitoring across runs -------------------------------------------------------------------
+
+def directory_churn_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Breweries added, removed and changed between consecutive well-formed landed runs."""
+    return history.directory_churn_by_run(silver_snapshot_diff(spark, folder))
+
+
+def run_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures of every well-formed landed run, in run order, with the change in size."""
+    return history.run_quality_trend(_layer_metrics(spark, folder))
