@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from brewlake.functions.runs import ingestion_date_of
 from brewlake.operators import quality
 from brewlake.sources import api
-from brewlake.sources.lake import Lake, read_bronze, write_bronze
+from brewlake.sources.lake import Lake, ensure_checkpoint_dir, read_bronze, write_bronze
 from brewlake.streaming.tables import read_or_empty, replace_partitions, stream_parquet
 
 API_PAGES_SCHEMA = T.StructType([
@@ -98,15 +98,33 @@ SETTLED_SCHEMA = T.StructType([
 DEFAULT_SETTLE_AFTER = dt.timedelta(days=3)
 
 
+# Run lists up to this size are broadcast to prune the staged log; larger ones are joined.
+_BROADCAST_RUNS = 100_000
+
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("last_requested", T.TimestampType()),
+    T.StructField("last_logged", T.TimestampType()), T.StructField("epoch", T.LongType()),
+])
+
+
 def _settle(lake: Lake, spark: SparkSession, epoch: int, horizon) -> None:
-    """Land every unsettled staged run whose last request is older than ``horizon``
-    (``None``: all of them, the log being complete), and record it as settled."""
-    staged = read_or_empty(spark, _root(lake, "pages/_log"), API_PAGES_SCHEMA)
+    """Land every unsettled run whose last request is older than ``horizon`` (``None``:
+    all of them, the log being complete), and record it as settled.
+
+    Candidates come from the small per-run progress table; only their partitions of the
+    staged log are read.
+    """
+    progress = read_or_empty(spark, _root(lake, "pages/_progress"), PROGRESS_SCHEMA)
     settled = read_or_empty(spark, _root(lake, "pages/_settled"), SETTLED_SCHEMA).select("run_id")
-    open_runs = staged.join(settled, "run_id", "left_anti")
-    last = open_runs.groupBy("run_id").agg(F.max("requested_at").alias("_last"))
-    ready = last if horizon is None else last.where(F.col("_last") < F.lit(horizon))
-    pages = open_runs.join(ready.select("run_id"), "run_id", "left_semi").dropDuplicates(["response_id"])
+    last = progress.groupBy("run_id").agg(F.max("last_requested").alias("_last")).join(settled, "run_id", "left_anti")
+    ready = (last if horizon is None else last.where(F.col("_last") < F.lit(horizon))).select("run_id")
+    ready = ready.checkpoint(eager=True)
+    n_ready = ready.count()
+    if n_ready == 0:
+        return
+    staged = read_or_empty(spark, _root(lake, "pages/_log"), API_PAGES_SCHEMA)
+    chosen = F.broadcast(ready) if n_ready <= _BROADCAST_RUNS else ready
+    pages = staged.join(chosen, "run_id", "left_semi").dropDuplicates(["response_id"])
     paged = api.paginate(api.resolve_pages(pages))
     fetch = api.run_fetch_status(paged)
     ok_runs = fetch.where("fetch_ok").select("run_id")
@@ -114,7 +132,7 @@ def _settle(lake: Lake, spark: SparkSession, epoch: int, horizon) -> None:
     gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
     landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
     write_bronze(landed, lake)
-    outcome = ready.select("run_id").join(gate.withColumn("landed", F.lit(True)), "run_id", "left").select(
+    outcome = ready.join(gate.withColumn("landed", F.lit(True)), "run_id", "left").select(
         "run_id", F.coalesce("landed", F.lit(False)).alias("landed"), F.lit(epoch).cast("bigint").alias("settled_at_epoch"))
     outcome.write.mode("append").parquet(_root(lake, "pages/_settled"))
 
@@ -122,7 +140,11 @@ def _settle(lake: Lake, spark: SparkSession, epoch: int, horizon) -> None:
 def _apply_pages(lake: Lake, batch: DataFrame, epoch: int, settle_after: dt.timedelta) -> None:
     spark = batch.sparkSession
     batch.write.mode("append").partitionBy("run_id").parquet(_root(lake, "pages/_log"))
-    seen = read_or_empty(spark, _root(lake, "pages/_log"), API_PAGES_SCHEMA).agg(F.max("logged_at")).first()[0]
+    progress = batch.groupBy("run_id").agg(
+        F.max("requested_at").alias("last_requested"), F.max("logged_at").alias("last_logged"),
+    ).withColumn("epoch", F.lit(epoch).cast("bigint"))
+    progress.write.mode("append").parquet(_root(lake, "pages/_progress"))
+    seen = read_or_empty(spark, _root(lake, "pages/_progress"), PROGRESS_SCHEMA).agg(F.max("last_logged")).first()[0]
     if seen is not None:
         _settle(lake, spark, epoch, seen - settle_after)
 
@@ -138,6 +160,7 @@ def run_pages_to_bronze_stream(
     late-logged attempts of that run have arrived; a run is landed at most once.  With
     ``log_complete`` every remaining run is settled when the available log is processed.
     """
+    ensure_checkpoint_dir(spark)
     log = stream_parquet(spark, source, API_PAGES_SCHEMA, max_files_per_trigger)
     q = (log.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, epoch: _apply_pages(lake, df, epoch, settle_after)).trigger(availableNow=True).start())
