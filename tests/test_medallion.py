@@ -96,3 +96,27 @@ def test_reprocess_outcomes_agree_with_gate_jobs(spark, data_dir):
             assert o.status == "SUCCESS" and o.warning_count == warns[rid].warning_count + len(g_warn)
         assert o.raw_record_count == warns[rid].duplicate_ids_removed + profile[rid].row_count
         assert o.silver_row_count == profile[rid].row_count
+
+
+def test_run_audit_records_every_run_once(spark, data_dir):
+    from brewlake import jobs
+    from brewlake.plans.runs import last_records
+
+    folder = f"{data_dir}/sf0.001"
+    table = {r.run_id: r for r in jobs.sink_run_audit(spark, folder).collect()}
+    outcomes = {r.run_id: r for r in jobs.bronze_reprocess_runs(spark, folder).collect()}
+    logged = {r.run_id: r for r in last_records(jobs._run_log(spark, folder)).collect()}
+    assert set(table) == set(outcomes) | set(logged)
+    for rid, o in outcomes.items():
+        rec = table[rid]
+        assert rec.status == o.status
+        if o.status == "SUCCESS":
+            assert rec.raw_record_count == o.raw_record_count and rec.error is None
+            assert rec.quality.silver["row_count"] == o.silver_row_count
+            assert rec.quality.gold["row_count"] == o.gold_row_count
+            assert len(rec.quality.warnings) == o.warning_count
+        else:
+            assert rec.raw_record_count is None and rec.quality is None and rec.error.type == o.failed_rule
+    for rid in set(logged) - set(outcomes):
+        assert table[rid].status == logged[rid].status and table[rid].finished_at == logged[rid].finished_at
+        assert table[rid].quality is None
