@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PREFIXES = {"silver": "_silver.sql", "last": "_last_records.sql", "snapshot": "_latest_snapshot.sql"}
+_PREFIXES = {"silver": "_silver.sql", "last": "_last_records.sql", "snapshot": "_latest_snapshot.sql", "raw": "_raw.sql"}
 
 
 def _read(name: str) -> str:
