@@ -70,3 +70,19 @@ def test_page_streams_equal_batch(spark, data_dir, scratch):
     assert settled > 0
     landed = run_pages_to_bronze_stream(spark, ordered, Lake(scratch + "/ordered"), cp, max_files_per_trigger=1)
     assert sorted(landed.collect()) == batch
+
+
+def test_bronze_stream_resumes_after_a_stop(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    source = _chunks(spark, f"{folder}/bronze_lines.parquet", parts=4)
+    files = sorted(glob.glob(f"{source}/*.parquet"))
+    live = tempfile.mkdtemp(prefix="brewlake-live-")
+    for f in files[:2]:
+        shutil.copy2(f, live)
+    lake, cp = Lake(scratch), tempfile.mkdtemp(prefix="brewlake-cp-")
+    run_bronze_stream(spark, live, lake, cp, max_files_per_trigger=1)
+    for f in files[2:]:
+        shutil.copy2(f, live)
+    tables = run_bronze_stream(spark, live, lake, cp, max_files_per_trigger=1)
+    assert not oracle.diff(tables.read_silver(spark).collect(), jobs.silver_transform(spark, folder).collect())
+    assert not oracle.diff(tables.read_gold(spark).collect(), jobs.gold_counts(spark, folder).collect())
