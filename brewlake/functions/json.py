@@ -25,19 +25,27 @@ def has_field(payload: Column | str, field: str) -> Column:
     return F.coalesce(F.array_contains(top_level_keys(payload), F.lit(field)), F.lit(False))
 
 
-def exact_number_text(payload: Column | str, field: str, parsed: Column) -> Column:
-    """Keep a JSON number standing in a text field exactly as written.
+def number_literal(payload: Column | str, field: str, parsed: Column) -> Column:
+    """The literal text of a JSON number standing in a text field, when it may matter.
+
+    ``from_json`` reads a number into a string column by re-printing it; integers come
+    back as written, but a decimal such as ``35.2570`` comes back as ``35.257``.  Only a
+    parsed value printed like a decimal (digits, then ``.`` or ``E``) can have changed, so
+    only then is the literal searched for in the payload; otherwise this is null.  A
+    quoted value never matches the literal pattern.
+    """
+    literal = F.regexp_extract(_col(payload), '"' + field + '"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)', 1)
+    return F.when(parsed.rlike("^-?[0-9]+[.E]"), literal)
+
+
+def exact_number_text(parsed: Column, literal: Column) -> Column:
+    """``parsed``, or the payload's literal when it denotes the same number.
 
-    ``from_json`` reads a number into a string column by re-printing the parsed double,
-    so ``35.2570`` would become ``35.257``.  When the parsed text looks numeric, the
-    literal is taken from the payload instead, provided it denotes the same number.
-    A quoted value never matches the literal pattern, so strings stay as decoded.
+    The null test comes first so that the numeric comparison, which parses text as a
+    double, only runs for the few values that have a literal.
     """
-    literal = F.regexp_extract(
-        _col(payload), '"' + field + '"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)', 1
-    )
     same_number = (literal != F.lit("")) & (literal.try_cast("double") == parsed.try_cast("double"))
-    return F.when(parsed.rlike("^-?[0-9]"), F.when(same_number, literal).otherwise(parsed)).otherwise(parsed)
+    return F.when(literal.isNull(), parsed).when(same_number, literal).otherwise(parsed)
 
 
 def json_value_kind(variant: Column, field: str) -> Column:

@@ -5,23 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.functions.json import exact_number_text
+from brewlake.functions.json import exact_number_text, number_literal
 from brewlake.functions.text import is_blank_unicode
 from brewlake.schema import RAW_FIELDS, RAW_SCHEMA, RAW_TEXT_FIELDS
 
 
-def raw_fields(payload: Column, parsed: Column) -> list[Column]:
-    """The 17 raw fields of one payload, permissively, from its parsed struct.
+def raw_fields(parsed: Column) -> list[Column]:
+    """The 17 raw fields of one payload, permissively, from its parsed struct and the
+    ``_lit_<field>`` number literals (see ``parse_records``).
 
     Absent and JSON-null fields are null, unknown fields are dropped, a number standing in
     a text field keeps its literal text, ``is_closed`` is set only from JSON true/false, and
     text that is not one JSON object yields all nulls.
     """
-    cols = [exact_number_text(payload, f, parsed[f]).alias(f) for f in RAW_TEXT_FIELDS]
+    cols = [F.col("_fixed")[i].alias(f) for i, f in enumerate(RAW_TEXT_FIELDS)]
     cols.append(parsed["is_closed"].alias("is_closed"))
     return cols
 
 
+def _fixed_texts(parsed: Column) -> Column:
+    """All text fields with number literals restored, as one array (one compact expression
+    applied per field, rather than sixteen copies of it)."""
+    values = F.array(*[parsed[f] for f in RAW_TEXT_FIELDS])
+    literals = F.array(*[F.col("_lit_" + f) for f in RAW_TEXT_FIELDS])
+    return F.zip_with(values, literals, exact_number_text)
+
+
 def is_blank_line(payload: Column | str) -> Column:
     """A landed line that is empty or only white space carries no record."""
     p = F.col(payload) if isinstance(payload, str) else payload
@@ -32,13 +41,18 @@ def parse_records(lines: DataFrame, payload: str = "payload") -> DataFrame:
     """Turn each non-blank line into one raw record, keeping every other column as identity.
 
     The payload is parsed once into a struct column and the fields are read from that
-    column in a second projection.  Reading fields straight off ``from_json`` would let
-    the optimizer split it into one single-field parse per field.
+    column in later projections.  Reading fields straight off ``from_json`` would let the
+    optimizer split it into one single-field parse per field.  Number literals are
+    extracted in their own projection so each is searched for at most once per line.
     """
     keep = [c for c in lines.columns if c != payload]
     p = F.col(payload)
     parsed = lines.where(~is_blank_line(p)).select(*keep, p, F.from_json(p, RAW_SCHEMA).alias("_parsed"))
-    return parsed.select(*keep, *raw_fields(F.col(payload), F.col("_parsed")))
+    lits = parsed.select(*keep, "_parsed", *[
+        number_literal(F.col(payload), f, F.col("_parsed")[f]).alias("_lit_" + f) for f in RAW_TEXT_FIELDS
+    ])
+    fixed = lits.select(*keep, "_parsed", _fixed_texts(F.col("_parsed")).alias("_fixed"))
+    return fixed.select(*keep, *raw_fields(F.col("_parsed")))
 
 
 def scan_bronze_json(bronze_lines: DataFrame) -> DataFrame:
