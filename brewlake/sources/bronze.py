@@ -18,19 +18,11 @@ def raw_fields(parsed: Column) -> list[Column]:
     a text field keeps its literal text, ``is_closed`` is set only from JSON true/false, and
     text that is not one JSON object yields all nulls.
     """
-    cols = [F.col("_fixed")[i].alias(f) for i, f in enumerate(RAW_TEXT_FIELDS)]
+    cols = [exact_number_text(parsed[f], F.col("_lit_" + f)).alias(f) for f in RAW_TEXT_FIELDS]
     cols.append(parsed["is_closed"].alias("is_closed"))
     return cols
 
 
-def _fixed_texts(parsed: Column) -> Column:
-    """All text fields with number literals restored, as one array (one compact expression
-    applied per field, rather than sixteen copies of it)."""
-    values = F.array(*[parsed[f] for f in RAW_TEXT_FIELDS])
-    literals = F.array(*[F.col("_lit_" + f) for f in RAW_TEXT_FIELDS])
-    return F.zip_with(values, literals, exact_number_text)
-
-
 def is_blank_line(payload: Column | str) -> Column:
     """A landed line that is empty or only white space carries no record."""
     p = F.col(payload) if isinstance(payload, str) else payload
@@ -51,8 +43,7 @@ def parse_records(lines: DataFrame, payload: str = "payload") -> DataFrame:
     lits = parsed.select(*keep, "_parsed", *[
         number_literal(F.col(payload), f, F.col("_parsed")[f]).alias("_lit_" + f) for f in RAW_TEXT_FIELDS
     ])
-    fixed = lits.select(*keep, "_parsed", _fixed_texts(F.col("_parsed")).alias("_fixed"))
-    return fixed.select(*keep, *raw_fields(F.col("_parsed")))
+    return lits.select(*keep, *raw_fields(F.col("_parsed")))
 
 
 def scan_bronze_json(bronze_lines: DataFrame) -> DataFrame:
