@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.common import hash_remainder
+from brewlake.llm.decontamination import find_leaks
 from brewlake.llm.exact_dedup import find_copies
 from brewlake.llm.language import fit_language_model, language_of
+from brewlake.llm.packing import pack_documents
 from brewlake.llm.quality import score_quality
+from brewlake.llm.repeated_text import remove_repeats
+from brewlake.llm.sharding import shard_documents
 from brewlake.llm.simhash import find_near_copies
 from brewlake.llm.toxicity import score_toxicity
 from brewlake.llm.urls import ALLOW, BLOCK, judge_urls
@@ -24,6 +30,21 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(read_table(spark, folder, "documents"), keep="largest")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one has, as a checksum."""
+    cut = remove_repeats(read_table(spark, folder, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, each with its place and checksum."""
+    placed = shard_documents(read_table(spark, folder, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the rest is held out."""
     docs = read_table(spark, folder, "documents")
@@ -49,6 +70,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and where it stands."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The JSON text of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of sequences of at most 4096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_definition(), capacity=4096, end_id=2)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest identifier of its group of near-copies."""
     found = find_near_copies(read_table(spark, folder, "documents"), shingle=3, distance=3)
