@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,30 +25,38 @@ from brewlake.llm.common import settled, shuffle_partitions
 
 #: Words whose ids a worker remembers; beyond, it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+MARKS = frozenset((b".", b",", b"!", b"?", b":", b";"))
 PIECE = "length int, ids_crc32 long, doc_tokens long"
 
 
 class WordTokenizer:
     """Encodes word by word and remembers what it has seen.
 
-    For tokenizers that drop white space and never join text across a space.  Ids come as
-    little-endian unsigned 32-bit integers.
+    For tokenizers that ignore case, drop white space, and part letters from punctuation.  Texts are
+    UTF-8; ids come as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
+    def learn(self, words: list[bytes]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
+            self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
+
+    def encode(self, text: bytes) -> bytes:
+        words = text.lower().split()
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+                new = set(words)
+            # One mark behind a letter is a token of its own, so the word before it is all there is to encode.
+            marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
+            self.learn(list((new.difference(marked) | {w[:-1] for w in marked} | MARKS).difference(self.known)))
+            for w in marked:
+                self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -79,7 +88,7 @@ def cut_documents(
                     rows.append((key, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     pieces = texts.mapInPandas(cut, f"id string, start long, {PIECE}")
     return pieces.select(F.col("id").cast("long").alias(id_col), "start", "length", "ids_crc32", "doc_tokens")
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from brewlake.llm.common import window_hashes, word_hashes
 
 ANCHOR_WORDS = 4
+#: A window is known by 96 bits: a hash of 64 and half of one with this base.
 SECOND_BASE = 0xD6E8FEB86659FD93
 #: Windows gathered in a task before it sorts them and passes them on.
 AT_ONCE = 400_000
@@ -101,11 +102,11 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             new = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(start[at]) != 1) | (np.diff(doc[at]) != 0)])[: len(at)]
             begin = np.flatnonzero(new)
             yield _batch(
-                first=pa.nulls(len(begin), pa.int64()), second=pa.nulls(len(begin), pa.int64()), id=doc[at][begin],
+                first=pa.nulls(len(begin), pa.int64()), second=pa.nulls(len(begin), pa.int32()), id=doc[at][begin],
                 start=start[at][begin].astype(np.int32), count=np.diff(np.append(begin, len(at))).astype(np.int32),
             )
             yield _batch(
-                first=first[~later].view(np.int64), second=second[~later].view(np.int64), id=doc[~later],
+                first=first[~later].view(np.int64), second=second[~later].view(np.int32), id=doc[~later],
                 start=start[~later].astype(np.int32), count=np.ones((~later).sum(), np.int32),
             )
 
@@ -114,7 +115,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                 continue
             hashes = word_hashes(text.split())
             start = np.flatnonzero(np.isin(anchors(hashes, window), np.array(known, np.int64).view(np.uint64)))
-            parts.append((doc, window_hashes(hashes, window)[start], window_hashes(hashes, window, SECOND_BASE)[start], start))
+            parts.append((doc, window_hashes(hashes, window)[start], (window_hashes(hashes, window, SECOND_BASE)[start] >> np.uint64(32)).astype(np.uint32), start))
             size += len(start)
             if size > AT_ONCE:
                 yield from flush()
@@ -122,7 +123,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         if size:
             yield from flush()
 
-    found = both.mapInArrow(look, "first long, second long, id long, start int, count int")
+    found = both.mapInArrow(look, "first long, second int, id long, start int, count int")
     apart = F.when(F.col("first").isNull(), F.col("id"))
     smallest = F.min("id").over(Window.partitionBy("first", "second", apart))
     return found.withColumn("smallest", smallest).where("first is null or id > smallest").select("id", "start", "count")
