@@ -50,13 +50,16 @@ def gram_slots(host: str, path: str) -> np.ndarray:
 
 
 def fit_url_model(examples: pd.DataFrame, steps: int = 300, rate: float = 2.0, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of the regularised logistic regression, both classes counting alike; the last is the constant."""
+    """Weights of the regularised logistic regression, the last is the constant.
+
+    Classes count by what is at stake, not by their examples: ordinary URLs, which are commoner, twice.
+    """
     slots = [gram_slots(h, p) for h, p in zip(examples["host"], examples["path"], strict=True)]
     row = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
     column = np.concatenate(slots)
     scale = 1 / np.sqrt(np.bincount(row))
     label, weights = examples["blocked"].to_numpy(), np.zeros(SLOTS + 1)
-    share = np.where(label == 1, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
+    share = np.where(label == 1, 1 / 3 / max(1, label.sum()), 2 / 3 / max(1, (1 - label).sum()))
     for _ in range(steps):
         score = np.bincount(row, weights[column]) * scale + weights[-1]
         error = (1 / (1 + np.exp(-score)) - label) * share
