@@ -10,14 +10,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_value(payload: Column | str, ddl: str) -> Column:
+    """The text read as exactly one JSON value of type ``ddl``; null for anything else.
+
+    ``from_json`` stops after the first value and takes single quotes.  Read as the only element
+    of an array, text with anything behind its value is malformed or has a second element.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), _col(payload), F.lit("]")), f"array<{ddl}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 1, wrapped[0])
+
+
 def top_level_keys(payload: Column | str) -> Column:
     """Field names of a JSON object, in order; null when the text is not one JSON object."""
-    return F.json_object_keys(_col(payload))
+    return F.when(is_json_object(payload), F.json_object_keys(_col(payload)))
 
 
 def is_json_object(payload: Column | str) -> Column:
-    """True when the text parses as one JSON object; never null."""
-    return F.coalesce(top_level_keys(payload).isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object; never null."""
+    return strict_value(payload, "struct<id:string>").isNotNull()
 
 
 def has_field(payload: Column | str, field: str) -> Column:
@@ -31,11 +41,13 @@ def number_literal(payload: Column | str, field: str, parsed: Column) -> Column:
     ``from_json`` reads a number into a string column by re-printing it; integers come
     back as written, but a decimal such as ``35.2570`` comes back as ``35.257``.  Only a
     parsed value printed like a decimal (digits, then ``.`` or ``E``) can have changed, so
-    only then is the literal searched for in the payload; otherwise this is null.  A
-    quoted value never matches the literal pattern.
+    only then is the literal searched for in the payload; otherwise this is null.  The
+    pattern may also meet a nested field of the same name, so where the two texts differ
+    the field's own value must be a number.
     """
     literal = F.regexp_extract(_col(payload), '"' + field + '"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)', 1)
-    return F.when(parsed.rlike("^-?[0-9]+[.E]"), literal)
+    own_kind = json_value_kind(F.try_parse_json(_col(payload)), field)
+    return F.when(parsed.rlike("^-?[0-9]+[.E]"), F.when((literal == parsed) | (own_kind != "STRING"), literal))
 
 
 def exact_number_text(parsed: Column, literal: Column) -> Column:

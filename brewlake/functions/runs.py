@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brewlake.schema import RUN_ID_FORMAT
-
-_RUN_ID_SHAPE = "^[0-9]{8}T[0-9]{6}Z$"
+_RUN_ID_SHAPE = "^[0-9]{8}T([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]Z$"
+_DAY_SECONDS = 86_400
 
 
 def _col(c: Column | str) -> Column:
@@ -16,8 +15,18 @@ def _col(c: Column | str) -> Column:
 
 def run_id_at(ts: Column | str) -> Column:
     """The run id a run started at ``ts`` carries: UTC wall clock, fractions dropped."""
-    utc_wall_clock = F.convert_timezone(None, F.lit("UTC"), _col(ts))
-    return F.date_format(utc_wall_clock, RUN_ID_FORMAT)
+    second = F.pmod(F.unix_seconds(_col(ts)), F.lit(_DAY_SECONDS))
+    clock = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    return F.concat(F.replace(utc_day(ts), F.lit("-")), F.format_string("T%02d%02d%02dZ", *clock))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of an instant as ``yyyy-MM-dd``, counted from the epoch.
+
+    Spark's date functions take days from the session's time zone; this one never does.
+    """
+    days = F.floor(F.unix_seconds(_col(ts)) / _DAY_SECONDS).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
 
 
 def ingestion_date_of(run_id: Column | str) -> Column:
@@ -28,6 +37,5 @@ def ingestion_date_of(run_id: Column | str) -> Column:
 def is_well_formed_run_id(run_id: Column | str) -> Column:
     """True for ids of exactly the timestamp shape that name a real UTC date and time."""
     rid = _col(run_id)
-    parsed = F.try_to_timestamp(F.concat(F.substring(rid, 1, 15), F.lit("+0000")), F.lit("yyyyMMdd'T'HHmmssZ"))
-    round_trip = F.date_format(F.convert_timezone(None, F.lit("UTC"), parsed), RUN_ID_FORMAT)
-    return F.coalesce(rid.rlike(_RUN_ID_SHAPE) & (round_trip == rid), F.lit(False))
+    date = F.concat_ws("-", F.substring(rid, 1, 4), F.substring(rid, 5, 2), F.substring(rid, 7, 2))
+    return F.coalesce(rid.rlike(_RUN_ID_SHAPE) & date.try_cast("date").isNotNull(), F.lit(False))

@@ -358,7 +358,7 @@ def sink_bronze_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
     landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
     lake = _lake(spark, "sink_bronze_jsonl", folder)
-    write_bronze(landed, lake)
+    write_bronze(landed, lake, runs=_api(spark, folder))
     return read_bronze(spark, lake).join(gate, "run_id", "left_semi")
 
 
@@ -367,7 +367,7 @@ def sink_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     from brewlake.sources.lake import read_silver, write_silver
 
     lake = _lake(spark, "sink_silver_partitioned", folder)
-    write_silver(_silver(spark, folder), lake)
+    write_silver(_silver(spark, folder), lake, _run_ids(spark, folder))
     return read_silver(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
 
 
@@ -376,7 +376,7 @@ def sink_gold_parquet(spark: SparkSession, folder: str) -> DataFrame:
     from brewlake.sources.lake import read_gold, write_gold
 
     lake = _lake(spark, "sink_gold_parquet", folder)
-    write_gold(_gold(spark, folder), lake)
+    write_gold(_gold(spark, folder), lake, _run_ids(spark, folder))
     return read_gold(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
 
 
@@ -387,8 +387,9 @@ def scan_silver_partition(
     """Read one run's silver for one country and state slug; the filters prune directories."""
     from brewlake.sources.lake import read_silver, write_silver
 
-    lake = _lake(spark, "sink_silver_partitioned", folder)
-    write_silver(_silver(spark, folder), lake)
+    lake = _lake(spark, "scan_silver_partition", folder)
+    chosen = _bronze(spark, folder).where(F.col("run_id") == run_id)
+    write_silver(build_silver(parse_bronze(chosen)), lake)
     return read_silver(spark, lake).where(
         (F.col("run_id") == F.lit(run_id)) & (F.col("country_partition") == F.lit(country_partition))
         & (F.col("state_partition") == F.lit(state_partition))
@@ -397,11 +398,12 @@ def scan_silver_partition(
 
 def bronze_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine unusable landed lines into their own table (bronze is untouched); read back."""
-    from brewlake.sources.lake import QUARANTINE_SCHEMA
+    from brewlake.sources.lake import QUARANTINE_SCHEMA, replace_runs, spread_for_write
 
     lake = _lake(spark, "bronze_bad_lines", folder)
     bad = diagnostics.bronze_bad_lines(_bronze(spark, folder))
-    bad.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(lake.quarantine)
+    bad = spread_for_write(bad.select(*QUARANTINE_SCHEMA.fieldNames()), ["run_id"], ["file_name", "line_no"])
+    replace_runs(bad, lake.quarantine, ["run_id"], QUARANTINE_SCHEMA, runs=_run_ids(spark, folder))
     back = spark.read.schema(QUARANTINE_SCHEMA).parquet(lake.quarantine)
     return back.join(_run_ids(spark, folder), "run_id", "left_semi").select(
         "run_id", "ingestion_date", "file_name", "line_no", "reason", "payload"

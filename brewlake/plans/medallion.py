@@ -143,8 +143,8 @@ def _finish(silver, gold, outcomes: DataFrame, lake: Lake, timer: _Timer, starte
     try:
         timer.run("transform_and_quality_seconds", outcomes.count)
         passed = outcomes.where("_success").select("run_id")
-        timer.run("silver_write_seconds", lambda: write_silver(silver.join(passed, "run_id", "left_semi"), lake))
-        timer.run("gold_write_seconds", lambda: write_gold(gold.join(passed, "run_id", "left_semi"), lake))
+        timer.run("silver_write_seconds", lambda: write_silver(silver.join(passed, "run_id", "left_semi"), lake, passed))
+        timer.run("gold_write_seconds", lambda: write_gold(gold.join(passed, "run_id", "left_semi"), lake, passed))
         write_run_records(_run_records(outcomes, lake, started, timer.marks, fetch_checked), lake)
         # One row per run, kept in the shared checkpoint folder so the caller's result no
         # longer depends on the persisted silver and gold released below.
@@ -171,6 +171,7 @@ def medallion_run(api_pages: DataFrame, lake: Lake) -> DataFrame:
     started = dt.datetime.now(dt.timezone.utc)
     timer = _Timer({})
     paged = api.paginate(api.resolve_pages(api_pages)).persist(StorageLevel.MEMORY_AND_DISK)
+    records = None
     try:
         runs = api_pages.select("run_id").distinct()
         fetch = api.run_fetch_status(paged)
@@ -192,3 +193,5 @@ def medallion_run(api_pages: DataFrame, lake: Lake) -> DataFrame:
         return _finish(silver, gold, _outcome_columns(m, fetch_checked=True), lake, timer, started, True)
     finally:
         paged.unpersist()
+        if records is not None:
+            records.unpersist()

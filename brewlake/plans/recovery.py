@@ -31,7 +31,9 @@ def restart_unfinished(bronze_lines: DataFrame, run_log: DataFrame, lake: Lake)
     job again right away only touches the runs that failed again.
     """
     done = current_records(run_log, lake).where(F.col("status") == "SUCCESS").select("run_id")
-    unfinished = bronze_lines.join(done, "run_id", "left_anti")
+    # Fixed before reprocessing, which rewrites the run table that this list is read from.
+    ensure_checkpoint_dir(done.sparkSession)
+    unfinished = bronze_lines.join(done.checkpoint(), "run_id", "left_anti")
     return reprocess_runs(unfinished, lake)
 
 

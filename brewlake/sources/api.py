@@ -4,17 +4,18 @@ Each logged attempt is one row ``(run_id, feed, page, attempt, status_code, body
 ``resolve_pages`` applies the retry rule per page, ``paginate`` finds each feed's stop page
 and status, and ``paged_records`` explodes the kept pages into one row per record.
 
-A feed is paged on its own, so all work is keyed by (run_id, feed): the log is hash
-partitioned on that pair once and the page-level aggregate and the per-feed window both
-reuse that partitioning.  A feed holds a bounded number of pages, while the number of
-feeds grows with the directory.
+Bodies move once, to be partitioned by page, so a feed of any length is spread over many
+tasks.  What decides a feed is only the number and state of its pages: that small table is
+aggregated by feed and joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewlake.functions.json import strict_value
+
 MAX_ATTEMPTS = 3
 # Seconds waited after the first and after the second failed attempt.
 BACKOFF_AFTER_FAILURE = (2, 4)
@@ -26,11 +27,10 @@ PAGE_KEY = ["run_id", "feed", "page"]
 def distinct_responses(api_pages: DataFrame) -> DataFrame:
     """The log with rows written twice (same ``response_id``) kept once.
 
-    Copies of a response are identical, so they share their feed: the log is hash
-    partitioned once on (run_id, feed) and deduplicated inside that partitioning, which
-    the page aggregation and the per-feed window then reuse without another shuffle.
+    Copies of a response are identical, so they share their page: the log is hash partitioned
+    once by page and deduplicated inside that partitioning, which the page aggregation reuses.
     """
-    return api_pages.repartition(*FEED_KEY).dropDuplicates([*FEED_KEY, "response_id"])
+    return api_pages.repartition(*PAGE_KEY).dropDuplicates([*PAGE_KEY, "response_id"])
 
 
 def backoff_seconds(attempts: Column) -> Column:
@@ -66,6 +66,18 @@ def resolve_pages(api_pages: DataFrame) -> DataFrame:
     return out.withColumn("backoff_seconds", backoff_seconds(F.col("attempts")))
 
 
+def body_elements(body: Column) -> Column:
+    """The elements of a response body as JSON texts; null unless it is exactly one JSON array.
+
+    Reading an array as text leaves objects as they are but drops the quotes of text elements and
+    turns JSON null into SQL null, so arrays that hold anything but objects are printed anew.
+    """
+    elements = strict_value(body, "array<string>")
+    plain = F.exists(elements, lambda e: F.coalesce(~F.startswith(e, F.lit("{")), F.lit(True)))
+    printed = F.transform(F.try_parse_json(body).cast("array<variant>"), lambda e: F.coalesce(F.to_json(e), F.lit("null")))
+    return F.when(plain, printed).otherwise(elements)
+
+
 def paginate(pages: DataFrame) -> DataFrame:
     """Page outcomes with each feed's ``stop_page`` and ``feed_status``.
 
@@ -74,21 +86,21 @@ def paginate(pages: DataFrame) -> DataFrame:
     earliest bad page decides (``failed_page`` or ``bad_body``); with no bad page and no
     stop page it is ``no_end``.  ``records`` holds the parsed array of each page.
     """
-    arr = F.from_json(F.col("body"), "array<string>")
-    p = pages.withColumn("records", F.when(F.col("succeeded"), arr))
-    feed = Window.partitionBy(*FEED_KEY)
+    p = pages.withColumn("records", F.when(F.col("succeeded"), body_elements(F.col("body"))))
     is_stop = F.col("succeeded") & (F.size("records") == 0)
-    p = p.withColumn("stop_page", F.min(F.when(is_stop, F.col("page"))).over(feed))
-    before_stop = F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
-    bad = before_stop & ~(F.col("succeeded") & F.col("records").isNotNull())
-    p = p.withColumn("_first_bad", F.min(F.when(bad, F.struct("page", "succeeded"))).over(feed))
+    is_bad = ~(F.col("succeeded") & F.col("records").isNotNull())
+    feeds = p.groupBy(*FEED_KEY).agg(
+        F.min(F.when(is_stop, F.col("page"))).alias("stop_page"),
+        F.min(F.when(is_bad, F.struct("page", "succeeded"))).alias("_first_bad"),
+    )
+    bad_before_stop = F.col("_first_bad").isNotNull() & (F.col("stop_page").isNull() | (F.col("_first_bad.page") < F.col("stop_page")))
     status = (
-        F.when(F.col("_first_bad").isNotNull(),
+        F.when(bad_before_stop,
                F.when(F.col("_first_bad.succeeded"), F.lit("bad_body")).otherwise(F.lit("failed_page")))
         .when(F.col("stop_page").isNull(), F.lit("no_end"))
         .otherwise(F.lit("ok"))
     )
-    return p.withColumn("feed_status", status).drop("_first_bad")
+    return p.join(feeds.select(*FEED_KEY, "stop_page", status.alias("feed_status")), FEED_KEY)
 
 
 def paged_records(paged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.functions.json import exact_number_text, number_literal
+from brewlake.functions.json import exact_number_text, number_literal, strict_value
 from brewlake.functions.text import is_blank_unicode
 from brewlake.schema import RAW_FIELDS, RAW_SCHEMA, RAW_TEXT_FIELDS
 
@@ -39,7 +39,7 @@ def parse_records(lines: DataFrame, payload: str = "payload") -> DataFrame:
     """
     keep = [c for c in lines.columns if c != payload]
     p = F.col(payload)
-    parsed = lines.where(~is_blank_line(p)).select(*keep, p, F.from_json(p, RAW_SCHEMA).alias("_parsed"))
+    parsed = lines.where(~is_blank_line(p)).select(*keep, p, strict_value(p, RAW_SCHEMA.simpleString()).alias("_parsed"))
     lits = parsed.select(*keep, "_parsed", *[
         number_literal(F.col(payload), f, F.col("_parsed")[f]).alias("_lit_" + f) for f in RAW_TEXT_FIELDS
     ])

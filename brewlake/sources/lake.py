@@ -26,6 +26,7 @@ BRONZE_LINE_SCHEMA = T.StructType([
     T.StructField("ingestion_date", T.StringType()),
     T.StructField("run_id", T.StringType()),
 ])
+LANDED_SCHEMA = T.StructType([T.StructField("value", T.StringType()), *BRONZE_LINE_SCHEMA.fields[1:]])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -49,15 +50,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, the same for every session.
+
+    Spark keeps each session's own checkpoints in a new folder under it.
+    """
+    return ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def default_lake_root(spark: SparkSession, name: str) -> str:
     """A lake folder for one job under the session's shared checkpoint folder.
 
     ``brewlake.lake.dir`` names the lake explicitly; otherwise the job gets
-    ``<checkpoint dir>/lake/<name>``, stable for the session so repeated runs meet
-    their earlier output.
+    ``<checkpoint dir>/lake/<name>``, so later runs, in this session or another, meet its
+    earlier output.
     """
     explicit = spark.conf.get("brewlake.lake.dir", None)
-    base = explicit or ensure_checkpoint_dir(spark).rstrip("/") + "/lake"
+    base = explicit or shared_folder(spark) + "/lake"
     return f"{base.rstrip('/')}/{name}"
 
 
@@ -130,33 +139,70 @@ def spread_for_write(df: DataFrame, keys: list[str], tiebreak: list) -> DataFram
     return df.repartitionByRange(n, *cols)
 
 
-def _replace_runs(writer, fmt: str, path: str) -> None:
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).save(path)
+def partition_folder(column: str, value: str) -> str:
+    """The folder name Spark gives a partition value."""
+    return f"{column}=" + "".join(f"%{ord(c):02X}" if c < " " or c in '"#%\'*/:=?\\\x7f{[]^' else c for c in value)
 
 
-def write_bronze(records: DataFrame, lake: Lake, payload: str = "payload") -> None:
+def read_partitions(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame | None:
+    """A layer as it stands, or None before its first write."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+
+
+def replace_runs(rows: DataFrame, path: str, keys: list[str], schema: T.StructType, fmt: str = "parquet", runs: DataFrame | None = None) -> None:
+    """Write ``rows`` under their partition ``keys``, replacing each run in ``runs`` as a whole.
+
+    One write replaces every directory that has rows.  A run that left some of its earlier
+    directories, or has no rows at all any more, is then overwritten by itself.  ``keys`` starts with
+    the keys that tell runs apart, the last of which is ``run_id``; ``runs`` (``run_id``) defaults to those of ``rows``.
+    """
+    own = keys[: keys.index("run_id") + 1]
+    before = read_partitions(rows.sparkSession, path, fmt, schema)
+    left = []
+    if before is not None:
+        runs = rows if runs is None else runs
+        now = rows.select(*keys).distinct()
+        old = before.join(runs.select("run_id").distinct(), "run_id", "left_semi").select(*keys).distinct()
+        left = old.join(now, keys, "left_anti").select(*own).distinct().collect()  # some runs' names at most
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
+    writer.partitionBy(*keys).save(path)
+    for run in left:
+        one = rows
+        for k in own:
+            one = one.where(F.col(k) == run[k])
+        folder = "/".join(partition_folder(k, run[k]) for k in own)
+        rest = one.drop(*own).write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+        rest.partitionBy(*keys[len(own):]).save(f"{path}/{folder}")
+
+
+def write_bronze(records: DataFrame, lake: Lake, payload: str = "payload", runs: DataFrame | None = None) -> None:
     """Land records as UTF-8 JSON lines under ``ingestion_date=<yyyyMMdd>/run_id=<id>``.
 
     ``records`` has ``run_id``, ``ingestion_date`` and the payload text; each payload is
-    written verbatim as one line, so unknown fields and explicit nulls are kept.
+    written verbatim as one line, so unknown fields and explicit nulls are kept.  A run in
+    ``runs`` without records loses what was landed before.
     """
     out = records.select(F.col(payload).alias("value"), "ingestion_date", "run_id")
     out = spread_for_write(out, ["ingestion_date", "run_id"], [F.xxhash64("value")])
-    _replace_runs(out.write.partitionBy("ingestion_date", "run_id"), "text", lake.bronze)
+    replace_runs(out, lake.bronze, ["ingestion_date", "run_id"], LANDED_SCHEMA, "text", runs)
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """Landed lines read back as ``(run_id, ingestion_date, payload)``."""
-    schema = T.StructType([T.StructField("value", T.StringType()), *BRONZE_LINE_SCHEMA.fields[1:]])
-    df = spark.read.schema(schema).text(lake.bronze)
+    df = spark.read.schema(LANDED_SCHEMA).text(lake.bronze)
     return df.select("run_id", "ingestion_date", F.col("value").alias("payload"))
 
 
-def write_silver(silver: DataFrame, lake: Lake) -> None:
+def write_silver(silver: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
     """Silver as Parquet under ``run_id=/country_partition=/state_partition=``."""
     keys = ["run_id", *SILVER_LAYOUT]
     out = spread_for_write(silver.select(*SILVER_COLUMNS), keys, ["id"])
-    _replace_runs(out.write.partitionBy(*keys), "parquet", lake.silver)
+    replace_runs(out, lake.silver, keys, SILVER_SCHEMA, runs=runs)
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -164,10 +210,10 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(lake.silver).select(*SILVER_COLUMNS)
 
 
-def write_gold(gold: DataFrame, lake: Lake) -> None:
+def write_gold(gold: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
     """Gold as Parquet under ``run_id=``, without further partitioning."""
     out = spread_for_write(gold.select(*GOLD_COLUMNS), ["run_id"], ["country", "state", "city", "brewery_type"])
-    _replace_runs(out.write.partitionBy("run_id"), "parquet", lake.gold)
+    replace_runs(out, lake.gold, ["run_id"], GOLD_SCHEMA, runs=runs)
 
 
 def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -178,7 +224,7 @@ def write_run_records(records: DataFrame, lake: Lake) -> None:
     """Write run records as JSON under ``run_id=``; a run's new record replaces its old one."""
     out = records.select(*RUN_RECORD_COLUMNS).repartition("run_id")
     writer = out.write.partitionBy("run_id").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    _replace_runs(writer, "json", lake.runs)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").json(lake.runs)
 
 
 def read_run_records(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -2,23 +2,21 @@
 
 Both keep the log rows they have seen in a staging table (partitioned so a batch touches
 few partitions) and recompute only what a batch can change: the hourly windows its rows
-fall into, or the runs whose outcome became settled.  Rows logged twice (same
+fall into, or the runs they belong to.  Rows logged twice (same
 ``response_id``) are counted once when staged rows are read, so replaying a batch after a
 restart changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlake.functions.runs import ingestion_date_of
+from brewlake.functions.runs import ingestion_date_of, utc_day
 from brewlake.operators import quality
 from brewlake.sources import api
-from brewlake.sources.lake import Lake, ensure_checkpoint_dir, read_bronze, write_bronze
+from brewlake.sources.lake import LANDED_SCHEMA, Lake, ensure_checkpoint_dir, read_bronze, read_partitions, write_bronze
 from brewlake.streaming.tables import read_or_empty, replace_partitions, stream_parquet
 
 API_PAGES_SCHEMA = T.StructType([
@@ -64,12 +62,12 @@ def _failure_windows(rows: DataFrame) -> DataFrame:
 def _apply_failures(lake: Lake, batch: DataFrame, epoch: int) -> None:
     spark = batch.sparkSession
     staged_path = _root(lake, "failures/_log")
-    day = F.date_format(F.col("requested_at"), "yyyy-MM-dd")
+    day = utc_day("requested_at")
     batch.withColumn("window_day", day).write.mode("append").partitionBy("window_day").parquet(staged_path)
     days = batch.select(day.alias("window_day")).distinct()
     staged = read_or_empty(spark, staged_path, T.StructType(API_PAGES_SCHEMA.fields + [T.StructField("window_day", T.StringType())]))
     rows = staged.join(days, "window_day", "left_semi").dropDuplicates(["response_id"])
-    fresh = _failure_windows(rows).withColumn("window_day", F.date_format("window_start", "yyyy-MM-dd"))
+    fresh = _failure_windows(rows).withColumn("window_day", utc_day("window_start"))
     replace_partitions(fresh, _root(lake, "failures/windows"), _root(lake, f"failures/_staging/epoch={epoch}"), ["window_day"])
 
 
@@ -89,88 +87,37 @@ def run_page_failures_stream(spark: SparkSession, source: str, lake: Lake, check
 
 # Landing runs -----------------------------------------------------------------------------
 
-SETTLED_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("landed", T.BooleanType()),
-    T.StructField("settled_at_epoch", T.LongType()),
-])
-# A run is settled once the log has moved this far past its last request (attempts are
-# logged up to about a day late; runs are a week apart).
-DEFAULT_SETTLE_AFTER = dt.timedelta(days=3)
-
-
-# Run lists up to this size are broadcast to prune the staged log; larger ones are joined.
-_BROADCAST_RUNS = 100_000
-
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("last_requested", T.TimestampType()),
-    T.StructField("last_logged", T.TimestampType()), T.StructField("epoch", T.LongType()),
-])
-
-
-def _settle(lake: Lake, spark: SparkSession, epoch: int, horizon) -> None:
-    """Land every unsettled run whose last request is older than ``horizon`` (``None``:
-    all of them, the log being complete), and record it as settled.
-
-    Candidates come from the small per-run progress table; only their partitions of the
-    staged log are read.
-    """
-    progress = read_or_empty(spark, _root(lake, "pages/_progress"), PROGRESS_SCHEMA)
-    settled = read_or_empty(spark, _root(lake, "pages/_settled"), SETTLED_SCHEMA).select("run_id")
-    last = progress.groupBy("run_id").agg(F.max("last_requested").alias("_last")).join(settled, "run_id", "left_anti")
-    ready = (last if horizon is None else last.where(F.col("_last") < F.lit(horizon))).select("run_id")
-    ready = ready.checkpoint(eager=True)
-    n_ready = ready.count()
-    if n_ready == 0:
-        return
-    staged = read_or_empty(spark, _root(lake, "pages/_log"), API_PAGES_SCHEMA)
-    chosen = F.broadcast(ready) if n_ready <= _BROADCAST_RUNS else ready
-    pages = staged.join(chosen, "run_id", "left_semi").dropDuplicates(["response_id"])
-    paged = api.paginate(api.resolve_pages(pages))
-    fetch = api.run_fetch_status(paged)
-    ok_runs = fetch.where("fetch_ok").select("run_id")
-    records = api.paged_records(paged).join(ok_runs, "run_id", "left_semi")
-    gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
-    landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
-    write_bronze(landed, lake)
-    outcome = ready.join(gate.withColumn("landed", F.lit(True)), "run_id", "left").select(
-        "run_id", F.coalesce("landed", F.lit(False)).alias("landed"), F.lit(epoch).cast("bigint").alias("settled_at_epoch"))
-    outcome.write.mode("append").parquet(_root(lake, "pages/_settled"))
-
-
-def _apply_pages(lake: Lake, batch: DataFrame, epoch: int, settle_after: dt.timedelta) -> None:
+def _apply_pages(lake: Lake, batch: DataFrame) -> None:
+    """Stage the batch's responses, then decide every run they belong to from all its responses."""
     spark = batch.sparkSession
     batch.write.mode("append").partitionBy("run_id").parquet(_root(lake, "pages/_log"))
-    progress = batch.groupBy("run_id").agg(
-        F.max("requested_at").alias("last_requested"), F.max("logged_at").alias("last_logged"),
-    ).withColumn("epoch", F.lit(epoch).cast("bigint"))
-    progress.write.mode("append").parquet(_root(lake, "pages/_progress"))
-    seen = read_or_empty(spark, _root(lake, "pages/_progress"), PROGRESS_SCHEMA).agg(F.max("last_logged")).first()[0]
-    if seen is not None:
-        _settle(lake, spark, epoch, seen - settle_after)
+    runs = batch.select("run_id").distinct()
+    staged = read_or_empty(spark, _root(lake, "pages/_log"), API_PAGES_SCHEMA)
+    pages = staged.join(runs, "run_id", "left_semi").dropDuplicates(["response_id"])
+    paged = api.paginate(api.resolve_pages(pages)).persist()
+    try:
+        ok_runs = api.run_fetch_status(paged).where("fetch_ok").select("run_id")
+        records = api.paged_records(paged).join(ok_runs, "run_id", "left_semi")
+        gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
+        landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
+        write_bronze(landed, lake, runs=runs)
+    finally:
+        paged.unpersist()
 
 
 def run_pages_to_bronze_stream(
-    spark: SparkSession, source: str, lake: Lake, checkpoint: str,
-    max_files_per_trigger: int | None = None, settle_after: dt.timedelta = DEFAULT_SETTLE_AFTER,
-    log_complete: bool = True,
+    spark: SparkSession, source: str, lake: Lake, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land runs from the response log as it streams in; returns the landed bronze lines.
 
-    A run is landed once the log has moved ``settle_after`` past its last request, so
-    late-logged attempts of that run have arrived; a run is landed at most once.  With
-    ``log_complete`` every remaining run is settled when the available log is processed.
+    A run is decided anew whenever responses for it arrive, however late and in whatever order.  It is
+    landed once its feeds are complete, and landed again if later responses change what it holds.
     """
     ensure_checkpoint_dir(spark)
     log = stream_parquet(spark, source, API_PAGES_SCHEMA, max_files_per_trigger)
     q = (log.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, epoch: _apply_pages(lake, df, epoch, settle_after)).trigger(availableNow=True).start())
+         .foreachBatch(lambda df, epoch: _apply_pages(lake, df)).trigger(availableNow=True).start())
     q.awaitTermination()
-    if log_complete:
-        _settle(lake, spark, -1, None)
-    landed = read_or_empty(spark, _root(lake, "pages/_settled"), SETTLED_SCHEMA).where("landed").select("run_id")
-    try:
-        return read_bronze(spark, lake).join(landed, "run_id", "left_semi")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if read_partitions(spark, lake.bronze, "text", LANDED_SCHEMA) is None:
         return spark.createDataFrame([], "run_id string, ingestion_date string, payload string")
+    return read_bronze(spark, lake)

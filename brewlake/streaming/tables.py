@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brewlake.sources.lake import spread_for_write
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a Parquet folder, or over one Parquet file.
@@ -41,6 +44,11 @@ def replace_partitions(rows: DataFrame, table: str, staging: str, partition_by:
     Replaying a batch writes the same staging folder and the same partitions again.
     """
     rows.write.mode("overwrite").parquet(staging)
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(staging)
-    (staged.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table))
+    publish(rows.sparkSession, staging, rows.schema, table, partition_by)
+
+
+def publish(spark: SparkSession, staging: str, schema: T.StructType, table: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of ``table`` that the staged rows belong to."""
+    staged = spark.read.schema(schema).parquet(staging)
+    spread = spread_for_write(staged, list(partition_by), [F.xxhash64(*staged.columns)])
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table)

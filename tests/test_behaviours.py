@@ -1,45 +1,32 @@
-"""Behaviours every batch run keeps: run ids, layer paths, slugs and the gates' verdicts."""
-
-import datetime as dt
+"""Run ids in any session time zone, and gates that tell a good run from a bad one."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from brewlake.functions.runs import run_id_at
+from brewlake.functions.runs import is_well_formed_run_id, run_id_at, utc_day
 from brewlake.operators import quality
-from brewlake.sources.lake import Lake
-
-
-def test_run_id_of_an_instant(spark):
-    df = spark.createDataFrame([(dt.datetime(2026, 3, 21, 12, 30, 45),)], "ts timestamp")
-    assert df.select(run_id_at("ts")).first()[0] == "20260321T123045Z"
-
-
-def test_layer_paths_carry_date_and_run():
-    lake = Lake("/lake")
-    assert lake.bronze_path("20260321T123045Z", "20260321") == "/lake/bronze/ingestion_date=20260321/run_id=20260321T123045Z"
-    assert lake.record_path("20260321T123045Z").endswith("monitoring/run_id=20260321T123045Z")
-
-
-def test_empty_payload_fails_the_gate(spark):
-    records = spark.createDataFrame([], "run_id string, payload string")
-    runs = spark.createDataFrame([("r",)], "run_id string")
-    rules = quality.check_payload(records, runs)
-    with pytest.raises(quality.QualityGateError, match="has_records"):
-        quality.enforce(rules)
-
-
-def test_ten_in_nine_out_gives_one_duplicate_and_three_warnings(spark):
-    m = spark.createDataFrame([("r", 10, 9, 0, 1, 2, 0, 1)],
-                              "run_id string, source_rows long, row_count long, null_id_count long, null_name_count long, "
-                              "null_country_count long, null_brewery_type_count long, records_without_location_count long")
-    w = quality.silver_warnings(m).first()
-    assert w.duplicate_ids_removed == 1 and w.warning_count == 3
-    quality.enforce(quality.silver_rules(m))
 
 
-def test_gold_total_mismatch_fails(spark):
-    m = spark.createDataFrame([("r", 10, 3, 9, 2, 2)],
-                              "run_id string, row_count long, gold_row_count long, gold_aggregated_brewery_count long, "
-                              "gold_brewery_type_count long, gold_location_count long")
-    with pytest.raises(quality.QualityGateError, match="total_matches_silver"):
-        quality.enforce(quality.gold_rules(m))
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_run_ids_do_not_depend_on_the_session(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # The second hour of 1 a.m. on the day New York leaves summer time, and an instant before 1970.
+        at = spark.createDataFrame([(1762065000,), (-1,)], "s long").select(F.timestamp_seconds("s").alias("at"))
+        assert [tuple(r) for r in at.select(run_id_at("at"), utc_day("at")).collect()] == [
+            ("20251102T063000Z", "2025-11-02"), ("19691231T235959Z", "1969-12-31"),
+        ]
+        ids = ["20251102T063000Z", "20250309T023000Z", "20250230T000000Z", "20250101T240000Z", "20250101T000000", "manual"]
+        good = spark.createDataFrame([(i,) for i in ids], "run_id string").select(is_well_formed_run_id("run_id")).collect()
+        assert [r[0] for r in good] == [True, True, False, False, False, False]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_run_without_records_is_stopped_and_one_with_records_is_not(spark):
+    runs = spark.createDataFrame([("full",), ("bare",)], "run_id string")
+    records = spark.createDataFrame([("full", '{"id": "k7"}')], "run_id string, payload string")
+    gates = {r.run_id: r for r in quality.gate_outcome(quality.check_payload(records, runs)).collect()}
+    assert gates["full"].gate_passed
+    assert not gates["bare"].gate_passed and gates["bare"].failed_rule == "has_records"

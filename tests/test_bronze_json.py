@@ -2,8 +2,11 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from brewlake.plans import diagnostics
 from brewlake.schema import RAW_FIELDS, RAW_TEXT_FIELDS
+from brewlake.sources.api import body_elements
 from brewlake.sources.bronze import scan_bronze_json
 from brewlake.sources.tables import read_table
 from tests.rows import lines
@@ -80,3 +83,24 @@ def test_type_mismatches_and_unknown_fields(spark):
     assert mism == {("id", 1), ("is_closed", 1)}
     unknown = {(r.field, r.line_count) for r in diagnostics.bronze_unknown_fields(df).collect()}
     assert unknown == {("tags", 2)}
+
+
+def test_only_one_whole_json_object_is_a_record(spark):
+    lines = ['{"id":"a"} xyz', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '[{"id":"a"}]', ' {"id":"a"} ']
+    df = spark.createDataFrame([("r", "d", "f", i, p) for i, p in enumerate(lines)],
+                               "run_id string, ingestion_date string, file_name string, line_no int, payload string")
+    assert [r.id for r in sorted(scan_bronze_json(df).collect(), key=lambda r: r.line_no)] == [None] * 5 + ["a"]
+
+
+def test_a_nested_number_does_not_change_a_text(spark):
+    payload = '{"nested": {"latitude": 35.2570}, "latitude": "35.257", "longitude": 80.10}'
+    df = spark.createDataFrame([("r", "d", "f", 1, payload)],
+                               "run_id string, ingestion_date string, file_name string, line_no int, payload string")
+    row = scan_bronze_json(df).first()
+    assert (row.latitude, row.longitude) == ("35.257", "80.10")
+
+
+def test_response_bodies_are_whole_arrays_and_elements_keep_their_json_form(spark):
+    bodies = ['[{"id":"1"}] x', "[]x", '{"a":1}', "[]", '["a",null,{"b":"c"}]']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").select(body_elements(F.col("body")).alias("e"))
+    assert [r.e for r in df.collect()] == [None, None, None, [], ['"a"', "null", '{"b":"c"}']]

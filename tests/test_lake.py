@@ -40,3 +40,17 @@ def test_bronze_lines_keep_values(spark, scratch):
     back = sorted(r.payload for r in read_bronze(spark, lake).collect())
     assert back == sorted(payloads)
     assert os.path.isdir(f"{scratch}/bronze/ingestion_date=20260101/run_id=20260101T000000Z")
+
+
+def test_a_rerun_leaves_nothing_of_the_run_it_replaces(spark, scratch):
+    silver = silver_transform(scan_bronze_json(edge_lines(spark)))
+    other = silver.withColumn("run_id", F.lit("back fill: 2"))
+    both = silver.unionByName(other)
+    lake, runs = Lake(scratch), both.select("run_id").distinct()
+    write_silver(both, lake, runs)
+    write_gold(agg.gold_counts(both), lake, runs)
+    moved = other.limit(1).withColumn("state_partition", F.lit("elsewhere"))  # one run moves and shrinks, one ends up empty
+    write_silver(moved, lake, runs)
+    write_gold(agg.gold_counts(moved), lake, runs)
+    assert [(r.run_id, r.state_partition) for r in read_silver(spark, lake).collect()] == [("back fill: 2", "elsewhere")]
+    assert [r.run_id for r in read_gold(spark, lake).collect()] == ["back fill: 2"]

@@ -5,13 +5,14 @@ import os
 import shutil
 import tempfile
 
-import datetime as dt
-
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from brewlake import jobs
 from brewlake.sources.lake import Lake
+from brewlake.streaming import bronze
 from brewlake.streaming.bronze import run_bronze_stream
 from brewlake.streaming.pages import run_page_failures_stream, run_pages_to_bronze_stream
 from tests import oracle
@@ -57,21 +58,41 @@ def test_page_streams_equal_batch(spark, data_dir, scratch):
     from brewlake.sql import reference_sql
     assert not oracle.diff(failures.collect(), oracle.duck_rows(folder, reference_sql("stream_page_failures")))
     batch = sorted(jobs.sink_bronze_jsonl(spark, folder).collect())
-    # Any arrival order: nothing settles before the log is complete.
     landed = run_pages_to_bronze_stream(spark, source, Lake(scratch + "/any"), tempfile.mkdtemp(prefix="brewlake-cp-"),
-                                        max_files_per_trigger=1, settle_after=dt.timedelta(days=3650))
-    assert sorted(landed.collect()) == batch
-    # Log order: runs settle while the stream runs, once it has moved well past them; the
-    # second call resumes from the saved progress and settles the rest.
-    ordered = _chunks(spark, f"{folder}/api_pages.parquet", order="logged_at")
-    cp = tempfile.mkdtemp(prefix="brewlake-cp-")
-    landed = run_pages_to_bronze_stream(spark, ordered, Lake(scratch + "/ordered"), cp, max_files_per_trigger=1, log_complete=False)
-    settled = spark.read.parquet(scratch + "/ordered/stream/pages/_settled").select("run_id").distinct().count()
-    assert settled > 0
-    landed = run_pages_to_bronze_stream(spark, ordered, Lake(scratch + "/ordered"), cp, max_files_per_trigger=1)
+                                        max_files_per_trigger=1)
     assert sorted(landed.collect()) == batch
 
 
+def test_landing_goes_on_after_a_stop_with_more_responses(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    files = sorted(glob.glob(_chunks(spark, f"{folder}/api_pages.parquet") + "/*.parquet"))
+    live, cp = tempfile.mkdtemp(prefix="brewlake-live-"), tempfile.mkdtemp(prefix="brewlake-cp-")
+    shutil.copy2(files[0], live)
+    run_pages_to_bronze_stream(spark, live, Lake(scratch), cp)
+    for f in files[1:]:
+        shutil.copy2(f, live)
+    landed = run_pages_to_bronze_stream(spark, live, Lake(scratch), cp)
+    assert sorted(landed.collect()) == sorted(jobs.sink_bronze_jsonl(spark, folder).collect())
+
+
+def test_a_stop_between_silver_and_gold_loses_nothing(spark, data_dir, scratch, monkeypatch):
+    folder, cp = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="brewlake-cp-")
+    publish, published = bronze.publish, []
+
+    def stop_after_first(*args):
+        if published:
+            raise RuntimeError("stopped")
+        published.append(publish(*args))
+
+    monkeypatch.setattr(bronze, "publish", stop_after_first)
+    with pytest.raises(StreamingQueryException):
+        run_bronze_stream(spark, f"{folder}/bronze_lines.parquet", Lake(scratch), cp)
+    monkeypatch.setattr(bronze, "publish", publish)
+    tables = run_bronze_stream(spark, f"{folder}/bronze_lines.parquet", Lake(scratch), cp)
+    assert not oracle.diff(tables.read_silver(spark).collect(), jobs.silver_transform(spark, folder).collect())
+    assert not oracle.diff(tables.read_gold(spark).collect(), jobs.gold_counts(spark, folder).collect())
+
+
 def test_bronze_stream_resumes_after_a_stop(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     source = _chunks(spark, f"{folder}/bronze_lines.parquet", parts=4)
