@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 SLOTS = 2**14
 GRAM_LENGTHS = (3, 4, 5)
+#: The log odds that a URL of which no n-gram is known is to be blocked.
+UNKNOWN = -1.0
 
 #: Name parts of hosts that are to be blocked; made up as training examples, like all below.
 BLOCKED_NAMES = (
     "casino-win", "online-casino", "casino", "adult-x", "adult", "xxx-video", "porn-tube", "sex-chat", "poker-bonus",
-    "bet-slots", "cheap-pills", "free-money", "spam-offers", "warez-crack", "malware-download",
+    "bet-slots", "cheap-pills", "free-money", "spam-offers", "ads-track", "ad-clicks", "free-bets", "live-bets", "warez-crack", "malware-download",
 )
 #: Parts that ordinary names are joined from, two at a time.
 ORDINARY_PARTS = ("th", "er", "in", "on", "at", "nd", "tion", "news", "city", "book", "garden", "museum", "wh", "re")
@@ -52,19 +54,20 @@ def gram_slots(host: str, path: str) -> np.ndarray:
 def fit_url_model(examples: pd.DataFrame, steps: int = 300, rate: float = 2.0, penalty: float = 1e-4) -> np.ndarray:
     """Weights of the regularised logistic regression, the last is the constant.
 
-    Classes count by what is at stake, not by their examples: ordinary URLs, which are commoner, twice.
+    Classes count by what is at stake, not by their examples: ordinary URLs, which are commoner,
+    twice.  The constant is set: a URL of unknown n-grams is to be allowed.
     """
     slots = [gram_slots(h, p) for h, p in zip(examples["host"], examples["path"], strict=True)]
     row = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
     column = np.concatenate(slots)
     scale = 1 / np.sqrt(np.bincount(row))
     label, weights = examples["blocked"].to_numpy(), np.zeros(SLOTS + 1)
+    weights[-1] = UNKNOWN
     share = np.where(label == 1, 1 / 3 / max(1, label.sum()), 2 / 3 / max(1, (1 - label).sum()))
     for _ in range(steps):
         score = np.bincount(row, weights[column]) * scale + weights[-1]
         error = (1 / (1 + np.exp(-score)) - label) * share
         weights[:-1] -= rate * (np.bincount(column, (error * scale)[row], SLOTS) + penalty * weights[:-1])
-        weights[-1] -= rate * error.sum()
     return weights
 
 
