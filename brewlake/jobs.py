@@ -487,25 +487,6 @@ def stream_pages_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return run_pages_to_bronze_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_pages_to_bronze", folder))
 
 
-def fetch_live_api(spark: SparkSession, folder: str) -> DataFrame:
-    """Executor-side paging in bounded waves, here replaying the recorded response log as
-    the API: each requested page is answered with its logged attempts, without waiting."""
-    from brewlake.sources.fetch import PageFetcher, ReplayTransport, fetch_feeds, no_wait
-    from brewlake.sources.lake import fresh_folder
-
-    log = _api(spark, folder).dropDuplicates(["response_id"])
-    feeds = log.groupBy("run_id", "feed").agg(F.max("per_page").alias("per_page"))
-    recorded = log.groupBy("run_id", "feed", "page").agg(
-        F.collect_list(F.struct("attempt", "status_code", "body", "error")).alias("recorded"))
-
-    def with_recorded(requests: DataFrame) -> DataFrame:
-        return requests.join(recorded, ["run_id", "feed", "page"], "left")
-
-    staged = fetch_feeds(feeds, fresh_folder(spark, "fetch_live_api"), PageFetcher(ReplayTransport(), no_wait),
-                         wave_pages=4, extra=with_recorded)
-    return api.resolve_pages(staged)
-
-
 # Monitoring across runs -------------------------------------------------------------------
 
 def directory_churn_by_run(spark: SparkSession, folder: str) -> DataFrame:

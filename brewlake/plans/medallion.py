@@ -25,6 +25,7 @@ from brewlake.plans.silver import BRONZE_ARRIVAL, silver_transform
 from brewlake.schema import RUN_OUTCOME_COLUMNS, RUN_RECORD_COLUMNS, STAGE_TIMING_KEYS
 from brewlake.sources import api
 from brewlake.sources.bronze import parse_records, scan_bronze_json
+from brewlake.sources.fetch import PageFetcher, fetch_feeds
 from brewlake.sources.lake import Lake, ensure_checkpoint_dir, write_bronze, write_gold, write_run_records, write_silver
 
 API_ARRIVAL = ("feed", "page", "pos")
@@ -195,3 +196,11 @@ def medallion_run(api_pages: DataFrame, lake: Lake) -> DataFrame:
         paged.unpersist()
         if records is not None:
             records.unpersist()
+
+
+def live_medallion_run(feeds: DataFrame, staging: str, fetcher: PageFetcher, lake: Lake, **limits) -> DataFrame:
+    """From the live API to finished runs: fetch every page of ``feeds``, then all of ``medallion_run``.
+
+    ``staging`` is a new folder for the responses and ``limits`` go to ``fetch_feeds``.
+    """
+    return medallion_run(fetch_feeds(feeds, staging, fetcher, **limits), lake)

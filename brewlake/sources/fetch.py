@@ -5,9 +5,9 @@ page numbers, and a ``mapInArrow`` task fetches each requested page with retries
 of 2 s and 4 s between the three attempts).  Every attempt is logged as one row shaped
 like the response log (``run_id, feed, page, per_page, attempt, requested_at, logged_at,
 status_code, elapsed_ms, body, error``) and each wave is appended to a staging table at
-once, so recomputing a later stage never calls the API again.  After a wave the staged
-log is paged with the same rules as any response log; a feed is closed once it reached
-an empty page or an unrecoverable one, and fetching stops when no feed is open.  The wave
+once, so recomputing a later stage never calls the API again.  A wave's own responses tell
+which feeds it ended, by the same rules as for any response log: a feed is closed once it
+reached an empty page or an unrecoverable one, and fetching stops when no feed is open.  The wave
 size bounds the load on the API; ``max_pages`` bounds the pages of a feed.
 """
 
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.sources import api, fetch_worker
-from brewlake.sources.fetch_worker import HttpTransport, PageFetcher, ReplayTransport, no_wait
+from brewlake.sources.fetch_worker import HttpTransport, PageFetcher, no_wait
 
-__all__ = ["HttpTransport", "PageFetcher", "ReplayTransport", "no_wait", "fetch_feeds", "MaxPagesReached"]
+__all__ = ["HttpTransport", "PageFetcher", "no_wait", "fetch_feeds"]
 
 cloudpickle.register_pickle_by_value(fetch_worker)
 
@@ -32,10 +32,6 @@ ATTEMPT_SCHEMA = (
 )
 
 
-class MaxPagesReached(RuntimeError):
-    """A feed reached ``max_pages`` without an empty page."""
-
-
 def fetch_feeds(
     feeds: DataFrame, staging: str, fetcher: PageFetcher, wave_pages: int = 4, max_pages: int = 10_000,
     extra: Callable[[DataFrame], DataFrame] | None = None,
@@ -43,29 +39,25 @@ def fetch_feeds(
     """Fetch every feed of ``feeds`` (``run_id, feed, per_page`` and whatever the transport
     needs, such as ``base_url``) into the staging log, and return the staged log.
 
-    ``extra`` may add columns to each wave's requests before fetching (a replay adds the
-    recorded responses).  Raises ``MaxPagesReached`` when a feed has no end within
-    ``max_pages`` pages.
+    ``extra`` may add columns to each wave's requests before fetching.  A feed without an end
+    within ``max_pages`` pages is left there; the log then shows it as ``no_end``, which fails its
+    run and no other.
     """
     spark = feeds.sparkSession
-    open_feeds = feeds
-    first = 1
-    wave = 0
-    while True:
-        last = first + wave_pages - 1
+    open_feeds, first, wave = feeds.persist(), 1, 0
+    while first <= max_pages and open_feeds.count():
+        last = min(first + wave_pages - 1, max_pages)
         requests = open_feeds.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(last))))
         if extra is not None:
             requests = extra(requests)
         fetched = requests.mapInArrow(fetcher, ATTEMPT_SCHEMA)
         fetched = fetched.withColumn("response_id", F.xxhash64("run_id", "feed", "page", "attempt", F.lit(wave)))
         fetched.withColumn("wave", F.lit(wave)).write.mode("append").partitionBy("wave").parquet(staging)
-        log = spark.read.parquet(staging).drop("wave")
-        status = api.feed_statuses(api.paginate(api.resolve_pages(log))).withColumn("_closed", F.col("status") != "no_end")
-        closed = status.where("_closed").select("run_id", "feed")
-        open_feeds = open_feeds.join(closed, ["run_id", "feed"], "left_anti").persist()
-        if open_feeds.count() == 0:
-            open_feeds.unpersist()
-            return log
-        if last >= max_pages:
-            raise MaxPagesReached(f"feeds still open after {max_pages} pages")
-        first, wave = last + 1, wave + 1
+        own = spark.read.parquet(staging).where(F.col("wave") == wave).drop("wave")
+        going_on = api.feed_statuses(api.paginate(api.resolve_pages(own))).where(F.col("status") == "no_end")
+        still_open = open_feeds.join(going_on.select("run_id", "feed"), ["run_id", "feed"], "left_semi").persist()
+        still_open.count()
+        open_feeds.unpersist()
+        open_feeds, first, wave = still_open, last + 1, wave + 1
+    open_feeds.unpersist()
+    return spark.read.parquet(staging).drop("wave") if wave else spark.createDataFrame([], ATTEMPT_SCHEMA)

@@ -40,16 +40,6 @@ class HttpTransport:
         return status, body, None
 
 
-class ReplayTransport:
-    """Answers from responses already logged for the request (its ``recorded`` attempts)."""
-
-    def __call__(self, request: dict, attempt: int) -> tuple[int | None, str | None, str | None]:
-        for rec in request.get("recorded") or []:
-            if rec["attempt"] == attempt:
-                return rec["status_code"], rec["body"], rec["error"]
-        return None, None, "no recorded response"
-
-
 def no_wait(seconds: float) -> None:
     """A sleep that returns at once, for replays."""
 

@@ -2,10 +2,10 @@
 
 import json
 
-import pytest
-
+from brewlake.plans.medallion import live_medallion_run
 from brewlake.sources import api
-from brewlake.sources.fetch import MaxPagesReached, PageFetcher, fetch_feeds, no_wait
+from brewlake.sources.fetch import PageFetcher, fetch_feeds, no_wait
+from brewlake.sources.lake import Lake
 
 
 class FlakyDirectory:
@@ -31,7 +31,10 @@ def test_fetch_in_waves_with_retries(spark, scratch):
     assert sorted(json.loads(r.payload)["id"] for r in records) == ["1-0", "1-1", "2-0", "2-1"]
 
 
-def test_page_limit_raises(spark, scratch):
-    feeds = spark.createDataFrame([("20260105T060000Z", "endless", 1)], "run_id string, feed string, per_page int")
-    with pytest.raises(MaxPagesReached):
-        fetch_feeds(feeds, f"{scratch}/staging", PageFetcher(FlakyDirectory(), no_wait), wave_pages=2, max_pages=4)
+def test_a_feed_without_end_fails_only_its_own_run(spark, scratch):
+    feeds = spark.createDataFrame(
+        [("20260105T060000Z", "endless", 1), ("20260112T060000Z", "a", 2)], "run_id string, feed string, per_page int")
+    outcomes = live_medallion_run(feeds, f"{scratch}/staging", PageFetcher(FlakyDirectory(), no_wait), Lake(f"{scratch}/lake"),
+                                  wave_pages=2, max_pages=4)
+    assert {(r.run_id, r.status, r.failed_rule) for r in outcomes.collect()} == {
+        ("20260105T060000Z", "FAILED", "no_end"), ("20260112T060000Z", "SUCCESS", None)}
