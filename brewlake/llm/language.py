@@ -90,7 +90,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = 2000, vocabulary: int = 50_000,
+    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = 2000, vocabulary: int = 20_000,
 ) -> LanguageModel:
     """Learn from about ``rows`` documents of each language and their ``vocabulary`` most frequent words.
 
