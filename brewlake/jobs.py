@@ -102,12 +102,6 @@ def sort_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 # Layer metrics and gates ------------------------------------------------------------------
 
-def _source_counts(spark: SparkSession, folder: str, records: DataFrame | None = None) -> DataFrame:
-    rec = records if records is not None else _records(spark, folder)
-    counts = rec.groupBy("run_id").agg(F.count(F.lit(1)).alias("source_rows"))
-    return _run_ids(spark, folder).join(counts, "run_id", "left").fillna(0, ["source_rows"])
-
-
 def profile_silver(spark: SparkSession, folder: str) -> DataFrame:
     return agg.profile_silver(_silver(spark, folder), groups=_run_ids(spark, folder))
 
@@ -244,6 +238,22 @@ def silver_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return history.silver_snapshot_diff(_silver(spark, folder), _run_ids(spark, folder))
 
 
+def brewery_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versioned directory: each brewery's name, type and location with the runs they held for."""
+    return history.brewery_history(_silver(spark, folder), _run_ids(spark, folder))
+
+
+def gold_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Brewery counts per location and type over all runs, landed and older ones."""
+    return history.gold_timeline(_history(spark, folder), _gold(spark, folder), _run_ids(spark, folder))
+
+
+def reconcile_published_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the published gold of landed runs differs from gold rebuilt from bronze."""
+    published = read_table(spark, folder, "published_gold")
+    return history.reconcile_published_gold(published, _gold(spark, folder), _run_ids(spark, folder))
+
+
 def gold_run_delta(spark: SparkSession, folder: str) -> DataFrame:
     return history.gold_run_delta(_gold(spark, folder), _run_ids(spark, folder))
 
@@ -497,3 +507,8 @@ def directory_churn_by_run(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures of every well-formed landed run, in run order, with the change in size."""
     return history.run_quality_trend(_layer_metrics(spark, folder))
+
+
+def run_warning_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Warnings and quality figures of each successful run, with what changed since the one before."""
+    return history.run_warning_trend(read_table(spark, folder, "run_reports"))

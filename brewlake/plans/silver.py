@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from brewlake.operators.aggregates import gold_counts
 from brewlake.operators.cleaning import clean_location, dedup_first, partition_slugs, project_curated
 from brewlake.schema import CURATED_FIELDS, SILVER_COLUMNS
 
@@ -27,8 +26,3 @@ def silver_transform(records: DataFrame, arrival: Sequence[str] = BRONZE_ARRIVAL
     first = dedup_first(curated, [run, "id"], list(arrival), count_as=copies)
     silver = partition_slugs(clean_location(first))
     return silver.select(*SILVER_COLUMNS, *([copies] if copies else []))
-
-
-def gold_from_silver(silver: DataFrame) -> DataFrame:
-    """Gold counts of silver per run and location and type."""
-    return gold_counts(silver, by=["run_id"])

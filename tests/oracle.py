@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["bronze_lines", "api_pages", "run_log", "gold_history"]
+TABLES = ["bronze_lines", "api_pages", "run_log", "gold_history", "published_gold", "run_reports"]
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
