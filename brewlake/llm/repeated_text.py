@@ -80,7 +80,11 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``id``, ``start``, ``count``: runs of windows whose words also start in a smaller identifier."""
+    """``id``, ``start``, ``count``: runs of windows whose words also start in a smaller identifier.
+
+    A window that recurs within its document is looked up once.  Its ``count`` is 0, which stands for
+    every place in the document that holds the same words.
+    """
     candidates = shared_anchors(texts, window).groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     # A left join, so that the texts' exchange equals the one of the last join and is made once.
     both = texts.join(candidates, "id", "left").select("id", "text", "anchors")
@@ -93,6 +97,9 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             doc = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
             order = np.lexsort((doc, second, first))
             same = np.concatenate([[False], (np.diff(first[order]) == 0) & (np.diff(second[order]) == 0)])
+            again = same & np.concatenate([[False], np.diff(doc[order]) == 0])
+            repeat, recurs = np.zeros((2, len(doc)), bool)  # its document has the window before, or after
+            repeat[order], recurs[order] = again, np.append(again[1:], False)
             group = np.cumsum(~same) - 1
             smallest = doc[order][~same][group]
             later = np.zeros(len(doc), bool)
@@ -105,9 +112,10 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                 first=pa.nulls(len(begin), pa.int64()), second=pa.nulls(len(begin), pa.int32()), id=doc[at][begin],
                 start=start[at][begin].astype(np.int32), count=np.diff(np.append(begin, len(at))).astype(np.int32),
             )
+            ask = np.flatnonzero(~later & ~repeat)
             yield _batch(
-                first=first[~later].view(np.int64), second=second[~later].view(np.int32), id=doc[~later],
-                start=start[~later].astype(np.int32), count=np.ones((~later).sum(), np.int32),
+                first=first[ask].view(np.int64), second=second[ask].view(np.int32), id=doc[ask],
+                start=start[ask].astype(np.int32), count=(~recurs[ask]).astype(np.int32),
             )
 
         for doc, text, known in _texts(batches):
@@ -149,9 +157,14 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
             for doc, text, found in _texts([batch]):
                 words, spans = text.split(), []
                 if found:
+                    start, count = (np.array([r[k] for r in found], np.int64) for k in ("start", "count"))
+                    if not count.all():
+                        marks = window_hashes(word_hashes(words), window)
+                        places = np.flatnonzero(np.isin(marks, marks[start[count == 0]]))
+                        start, count = np.append(start, places), np.append(count, np.ones(len(places), np.int64))
                     change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, [r["start"] for r in found], 1)
-                    np.add.at(change, [r["start"] + r["count"] + window - 1 for r in found], -1)
+                    np.add.at(change, start[count > 0], 1)
+                    np.add.at(change, (start + count + window - 1)[count > 0], -1)
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], change.cumsum()[:-1] > 0, [0]])))
                     spans = [{"start": int(a), "length": int(b - a)} for a, b in zip(edges[::2], edges[1::2], strict=True)]
                 kept, at = [], 0

@@ -78,7 +78,7 @@ def test_exact_copies_of_repeated_rows_and_null_identifiers(spark):
     assert found == sorted([(1, True, 3), (1, True, 3), (None, False, 3), (None, True, 1)], key=str)
 
 
-def test_repeated_passages(docs, rows):
+def _without_repeats(rows: list[tuple]) -> dict[int, tuple[int, int, str]]:
     first, want = {}, {}
     for i, t, *_ in sorted(rows):
         words = (t or "").encode().split()
@@ -87,10 +87,24 @@ def test_repeated_passages(docs, rows):
             if first.setdefault(tuple(words[k : k + 13]), i) != i:
                 gone[k : k + 13] = True
         want[i] = (len(words), int(gone.sum()), b" ".join(w for w, g in zip(words, gone, strict=True) if not g).decode())
+    return want
+
+
+def test_repeated_passages(docs, rows):
+    want = _without_repeats(rows)
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(docs).collect()}
     assert got == want and sum(w[1] for w in want.values()) > 200
 
 
+def test_a_passage_that_recurs_within_and_across_documents(spark):
+    line = " ".join(WORDS[:9])
+    texts = [f"{line} " * n + " ".join(WORDS[n : n + 20]) + f" {line}" * 3 for n in range(12)] + ["la " * 50, "la " * 40 + "end"]
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(df).collect()}
+    assert got == _without_repeats(rows)
+
+
 def test_shards_are_even_and_whole(docs, rows):
     placed = shard_documents(docs, shards=4).collect()
     assert sorted((r.doc_id, r.text or "") for r in placed) == sorted((i, t or "") for i, t, *_ in rows)
