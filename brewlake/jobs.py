@@ -340,8 +340,15 @@ def _fetched(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def check_payload(spark: SparkSession, folder: str) -> DataFrame:
-    records, ok_runs = _fetched(spark, folder)
-    return quality.check_payload(records, ok_runs)
+    """Whether each run whose feeds are all ok has records, and every record an id."""
+    missing = F.size(F.filter("records", quality.missing_id))
+    pages = api.measure_pages(api.resolve_pages(_api(spark, folder)), missing=missing)
+    kept = F.col("page") < F.col("stop_page")
+    runs = pages.groupBy("run_id").agg(
+        F.bool_and(F.col("feed_status") == "ok").alias("fetch_ok"),
+        *[F.coalesce(F.sum(F.when(kept, F.col(c))), F.lit(0)).alias(n) for c, n in (("elements", "n"), ("missing", "missing"))],
+    )
+    return quality.payload_rules(runs.where("fetch_ok"))
 
 
 # Writing jobs -----------------------------------------------------------------------------

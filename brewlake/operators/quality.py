@@ -48,8 +48,12 @@ def check_payload(records: DataFrame, runs: DataFrame, by: Sequence[str] = ("run
     counts = records.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(missing_id(F.col(payload))).alias("missing")
     )
-    per_run = runs.select(*by).distinct().join(counts, list(by), "left").fillna(0, ["n", "missing"])
-    return _rules(per_run, by, [
+    return payload_rules(runs.select(*by).distinct().join(counts, list(by), "left").fillna(0, ["n", "missing"]), by)
+
+
+def payload_rules(counts: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """The rules of ``check_payload`` over its counts: ``n`` records, ``missing`` of them without an id."""
+    return _rules(counts, by, [
         _rule(1, "has_records", "error", F.col("n"), F.col("n") > 0),
         _rule(2, "ids_present", "error", F.col("missing"), F.col("missing") == 0),
     ])

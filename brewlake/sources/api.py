@@ -11,7 +11,7 @@ aggregated by feed and joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions.json import strict_value
@@ -78,6 +78,29 @@ def body_elements(body: Column) -> Column:
     return F.when(plain, printed).otherwise(elements)
 
 
+def _stop_and_first_bad(elements: Column) -> tuple[Column, Column]:
+    """Aggregates over a feed's pages: its stop page, and its earliest bad page with whether that succeeded.
+
+    ``elements`` is how many elements the page's body holds, null unless it succeeded with an array.
+    """
+    stop = F.min(F.when(elements == 0, F.col("page")))
+    return stop, F.min(F.when(elements.isNull(), F.struct("page", "succeeded")))
+
+
+def _feed_status(stop: Column, bad: Column) -> Column:
+    bad_before_stop = bad.isNotNull() & (stop.isNull() | (bad["page"] < stop))
+    failure = F.when(bad["succeeded"], "bad_body").otherwise("failed_page")
+    return F.when(bad_before_stop, failure).when(stop.isNull(), "no_end").otherwise("ok")
+
+
+def _with_records(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("records", F.when(F.col("succeeded"), body_elements(F.col("body"))))
+
+
+def _elements() -> Column:
+    return F.when(F.col("records").isNotNull(), F.size("records"))
+
+
 def paginate(pages: DataFrame) -> DataFrame:
     """Page outcomes with each feed's ``stop_page`` and ``feed_status``.
 
@@ -86,23 +109,28 @@ def paginate(pages: DataFrame) -> DataFrame:
     earliest bad page decides (``failed_page`` or ``bad_body``); with no bad page and no
     stop page it is ``no_end``.  ``records`` holds the parsed array of each page.
     """
-    p = pages.withColumn("records", F.when(F.col("succeeded"), body_elements(F.col("body"))))
-    is_stop = F.col("succeeded") & (F.size("records") == 0)
-    is_bad = ~(F.col("succeeded") & F.col("records").isNotNull())
-    feeds = p.groupBy(*FEED_KEY).agg(
-        F.min(F.when(is_stop, F.col("page"))).alias("stop_page"),
-        F.min(F.when(is_bad, F.struct("page", "succeeded"))).alias("_first_bad"),
-    )
-    bad_before_stop = F.col("_first_bad").isNotNull() & (F.col("stop_page").isNull() | (F.col("_first_bad.page") < F.col("stop_page")))
-    status = (
-        F.when(bad_before_stop,
-               F.when(F.col("_first_bad.succeeded"), F.lit("bad_body")).otherwise(F.lit("failed_page")))
-        .when(F.col("stop_page").isNull(), F.lit("no_end"))
-        .otherwise(F.lit("ok"))
-    )
+    p = _with_records(pages)
+    stop, bad = _stop_and_first_bad(_elements())
+    feeds = p.groupBy(*FEED_KEY).agg(stop.alias("stop_page"), bad.alias("bad"))
+    status = _feed_status(F.col("stop_page"), F.col("bad"))
     return p.join(feeds.select(*FEED_KEY, "stop_page", status.alias("feed_status")), FEED_KEY)
 
 
+def measure_pages(pages: DataFrame, **figures: Column) -> DataFrame:
+    """Like ``paginate`` for questions that need no records: each page's ``elements`` and ``figures``.
+
+    ``figures`` are columns over a page's ``records``.  Bodies are measured where they are parsed, and
+    only the numbers move on to be judged by feed, so the log is read once.
+    """
+    small = _with_records(pages).select(
+        *PAGE_KEY, "succeeded", _elements().alias("elements"), *[c.alias(name) for name, c in figures.items()]
+    )
+    feed = Window.partitionBy(*FEED_KEY)
+    stop, bad = _stop_and_first_bad(F.col("elements"))
+    judged = small.withColumns({"stop_page": stop.over(feed), "bad": bad.over(feed)})
+    return judged.withColumn("feed_status", _feed_status(F.col("stop_page"), F.col("bad"))).drop("bad")
+
+
 def paged_records(paged: DataFrame) -> DataFrame:
     """``(run_id, feed, page, pos, payload)`` for the pages before the stop page of ok feeds."""
     kept = paged.where((F.col("feed_status") == "ok") & (F.col("page") < F.col("stop_page")))
@@ -126,9 +154,9 @@ def run_fetch_status(paged: DataFrame) -> DataFrame:
 
 def page_fetch_summary(api_pages: DataFrame) -> DataFrame:
     """Per (run, feed): status, stop page, pages and records kept, attempts and failures."""
-    paged = paginate(resolve_pages(api_pages))
+    paged = measure_pages(resolve_pages(api_pages))
     before = F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
-    kept_records = F.when(F.col("feed_status") == "ok", F.when(before, F.coalesce(F.size("records"), F.lit(0))))
+    kept_records = F.when(F.col("feed_status") == "ok", F.when(before, F.coalesce("elements", F.lit(0))))
     per_feed = paged.groupBy(*FEED_KEY).agg(
         F.first("feed_status").alias("status"),
         F.first("stop_page").cast("int").alias("stop_page"),

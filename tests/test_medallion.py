@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from brewlake.plans.medallion import medallion_run, reprocess_runs
-from brewlake.plans.recovery import restart_unfinished
+from brewlake.plans.recovery import restart_unfinished, scheduled_runs
 from brewlake.sources.lake import Lake, read_run_records
 from tests.rows import LINES_DDL, edge_payloads
 
@@ -120,3 +120,21 @@ def test_run_audit_records_every_run_once(spark, data_dir):
     for rid in set(logged) - set(outcomes):
         assert table[rid].status == logged[rid].status and table[rid].finished_at == logged[rid].finished_at
         assert table[rid].quality is None
+
+
+def test_scheduled_runs_retry_failures_and_mark_completions(spark, scratch):
+    good = json.dumps([{"id": "1", "name": "A", "country": "X"}])
+    api_log = _api(spark, {
+        "20260105T060000Z": [(1, good, None), (2, "[]", None)],
+        "20260106T060000Z": [(1, json.dumps([{"name": "no id"}]), None), (2, "[]", None)],
+    })
+    lake = Lake(scratch)
+    out = {r.run_id: tuple(r)[1:] for r in scheduled_runs(api_log, lake).collect()}
+    assert out == {
+        "20260105T060000Z": (1, "SUCCESS", None, None), "20260106T060000Z": (3, "FAILED", "payload", "ids_present"),
+    }
+    markers = spark.read.json(lake.markers).collect()
+    assert [m.run_id for m in markers] == ["20260105T060000Z"] and os.path.isdir(markers[0].gold_path)
+    notes = spark.read.text(lake.failures).collect()
+    assert sorted((n.run_id, n.attempt) for n in notes) == [("20260106T060000Z", a) for a in (1, 2, 3)]
+    assert all("ids_present" in n.value for n in notes)
