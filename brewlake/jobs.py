@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from brewlake.operators import aggregates as agg
 from brewlake.operators import cleaning, quality
-from brewlake.plans import dashboard, diagnostics, estimates, history, runs
+from brewlake.plans import crosswalk, dashboard, diagnostics, estimates, history, runs
 from brewlake.plans.silver import silver_transform as build_silver
 from brewlake.schema import LINE_KEY, RAW_FIELDS
 from brewlake.sources import api
@@ -243,6 +243,11 @@ def brewery_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.brewery_history(_silver(spark, folder), _run_ids(spark, folder))
 
 
+def brewery_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each id of any run with the one id that stands for its brewery."""
+    return crosswalk.brewery_id_crosswalk(_silver(spark, folder))
+
+
 def gold_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Brewery counts per location and type over all runs, landed and older ones."""
     return history.gold_timeline(_history(spark, folder), _gold(spark, folder), _run_ids(spark, folder))
