@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already has.
 
-Relative Lempel-Ziv parsing: each document is read as a series of factors, the longest runs that
-blocks of the reference (here all documents with a smaller identifier) also contain.  Factors of
-at least a window's length are repeats; around their ends every window is looked up by itself, so
-that each repeated window is found, whichever document it comes from.
+Every window of a fixed number of words is compared with those of all documents with a smaller
+identifier, and runs of repeated windows make up the passages to remove.  A task first compares the
+documents that it holds, where a run of repeats is settled at once as one factor; the windows that
+are left, those around the ends of such factors included, are then looked up across all tasks.
 
 The index holds anchors: of the runs of a few words in a window, the one with the smallest hash.
 Equal windows have equal anchors, so only windows whose anchor another document has too need to be

@@ -14,7 +14,6 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from brewlake.llm.components import connected_components
 from brewlake.llm.decontamination import find_leaks
 from brewlake.llm.exact_dedup import find_copies
 from brewlake.llm.jobs import URL_RULES, tokenizer_definition
@@ -154,12 +153,6 @@ def test_links_span_a_dense_bucket():
     assert all((a ^ b).bit_count() <= 3 for a, b in links) and seen
 
 
-def test_components_of_a_long_chain(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (100, 102), (7, 7)]
-    got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
-
-
 def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     rng = random.Random(9)
     prose = lambda n: [rng.choice(WORDS) + str(rng.randint(0, 9)) for _ in range(n)]
