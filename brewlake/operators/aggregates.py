@@ -139,13 +139,17 @@ def top_k_dimension(gold: DataFrame, dimension: str = "state", k: int | None = 1
     return top_k(totals, by, [F.col("brewery_count").desc(), F.col(bucket).asc()], k)
 
 
-def distinct_values(gold: DataFrame, column: str = "country", by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Distinct values stripped of Unicode padding, without null and '', ranked ascending."""
+def stripped_values(gold: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct values stripped of Unicode padding, without null and '', in no order."""
     from brewlake.functions.text import strip_unicode
 
     kept = gold.where(F.col(column).isNotNull() & (F.col(column) != F.lit("")))
-    values = kept.select(*by, strip_unicode(column).alias(column)).distinct()
-    return with_position(values, by, [F.col(column).asc()])
+    return kept.select(*by, strip_unicode(column).alias(column)).distinct()
+
+
+def distinct_values(gold: DataFrame, column: str = "country", by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Distinct values stripped of Unicode padding, without null and '', ranked ascending."""
+    return with_position(stripped_values(gold, column, by), by, [F.col(column).asc()])
 
 
 def sort_gold(gold: DataFrame, by: Sequence[str] = ("run_id",), dims: Sequence[str] = GOLD_DIMENSIONS) -> DataFrame:
