@@ -4,7 +4,8 @@ A document is looked at through windows as long as an item.  Each window's SimHa
 in an index of the items' fingerprints: cut into blocks, two fingerprints within the radius
 agree on some block but for a few bits, so looking up every block with those bits flipped finds
 all items in the radius.  The exact similarity of the weighted shingles then decides.  A window
-that has no shingle of any item has similarity 0 and is skipped.
+that has no shingle of any item has similarity 0 and is skipped.  A document shorter than an
+item is one window as a whole, compared exactly with all longer items that share enough shingles.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str | None]], shingle: int, least: float) -> None:
         self.least, self.items = least, []
-        self.known: dict[int, np.ndarray] = {}  # shingles of all items, by words in a shingle
+        #: By words in a shingle: the sorted shingles of all items, and the item that holds each.
+        self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.blocks: dict[int, dict[int, dict[tuple[int, int], list[int]]]] = defaultdict(dict)
         flips = [sum(1 << b for b in c) for n in range(RADIUS // BLOCKS + 1) for c in combinations(range(64 // BLOCKS), n)]
         found = defaultdict(list)
@@ -62,25 +64,31 @@ class ItemIndex:
             width = min(shingle, len(hashes))  # an item of fewer words is one shingle
             shingles = window_hashes(hashes, width)
             mark = window_fingerprints(shingles, len(shingles))
-            found[width].append(shingles)
+            own = np.unique(shingles)
+            found[width].append((own, np.full(len(own), len(self.items))))
             table = self.blocks[width].setdefault(len(shingles), defaultdict(list))
             for at, value in enumerate(mark.view(np.uint8).tolist()):
                 for flip in flips:
                     table[at, value ^ flip].append(len(self.items))
             self.items.append((item_id, int(mark[0]), Counter(shingles.tolist()), len(hashes)))
-        self.known = {width: np.unique(np.concatenate(s)) for width, s in found.items()}
+        for width, parts in found.items():
+            known, holders = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(known)
+            self.known[width] = known[order], holders[order]
 
     def search(self, text: str | None) -> list[tuple[int, float, int, int]]:
         """For each item found: its id, similarity, first word and words of the best window."""
         hashes = _text_hashes(text)
         best: dict[int, tuple[float, int]] = {}
-        for width, known in self.known.items():
+        for width, (known, holders) in self.known.items():
             shingles = window_hashes(hashes, width)
             at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
             hits = np.flatnonzero(known[at] == shingles)
             if not len(hits):
                 continue
             reach = max(self.blocks[width])
+            if len(shingles) < reach:
+                self._compare_whole(shingles, known, holders, best)
             for region in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
                 start = max(0, region[0] - reach + 1)
                 part = shingles[start : region[-1] + reach]
@@ -91,7 +99,21 @@ class ItemIndex:
                     if len(part) >= length:
                         full = np.flatnonzero(seen[length:] > seen[:-length])
                         self._verify(part, start, length, table, full, best)
-        return [(self.items[i][0], score, int(at), self.items[i][3]) for i, (score, at) in sorted(best.items())]
+        return [(self.items[i][0], score, int(at), min(self.items[i][3], len(hashes))) for i, (score, at) in sorted(best.items())]
+
+    def _compare_whole(self, shingles: np.ndarray, known: np.ndarray, holders: np.ndarray, best: dict) -> None:
+        """Compare a whole text with the items that have more shingles than it."""
+        own = Counter(shingles.tolist())
+        values = np.fromiter(own, np.uint64, len(own))
+        first, last = np.searchsorted(known, values), np.searchsorted(known, values, "right")
+        held = np.concatenate([holders[a:b] for a, b in zip(first, last, strict=True)])
+        # No item shares more than this with the text, so those below the threshold can be left out.
+        most = np.bincount(held, np.repeat(np.fromiter(own.values(), np.int64, len(own)), last - first))
+        for i in np.flatnonzero(most >= max(1, self.least * len(shingles))).tolist():
+            if self.items[i][2].total() > len(shingles):
+                score = similarity(own, self.items[i][2])
+                if score >= self.least:
+                    best[i] = (score, 0)
 
     def _verify(self, part: np.ndarray, start: int, length: int, table: dict, windows: np.ndarray, best: dict) -> None:
         marks = window_fingerprints(part, length)[windows]

@@ -167,6 +167,15 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert find_leaks(df, bench.limit(0)).count() == 0
 
 
+def test_a_text_shorter_than_the_benchmark_item_is_compared_as_a_whole(spark):
+    item = [f"{w}{i}" for i, w in enumerate(WORDS[:36])]
+    texts = [item[:-1], item[1:], item[3:-3], item[:20], item[:4]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(WORDS[40:43]))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.similarity, r.start_word, r.n_words) for r in find_leaks(df, bench).collect()}
+    assert found == {(0, 1): (31 / 32, 0, 35), (1, 1): (31 / 32, 0, 35), (2, 1): (26 / 32, 0, 30)}
+
+
 def test_packing_keeps_every_token(docs, rows):
     definition = tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
