@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -29,7 +29,7 @@ def _grams(text: str) -> list[np.ndarray]:
     for n in range(LONGEST):
         total = total * np.uint64(0x100000001B3) + np.concatenate([np.zeros(n, np.uint64), codes[: len(codes) - n]])
         mixed = total * np.uint64(0x9E3779B97F4A7C15)
-        found.append((mixed >> np.uint64(48)).astype(np.int64) % SLOTS)
+        found.append((mixed >> np.uint64(48)).astype(np.int32) % SLOTS)
     return found
 
 
@@ -64,8 +64,8 @@ class LanguageModel:
         owner = np.cumsum(letters == 32) - 1
         grams, seen = [], []
         for slots in _grams(text):
-            totals = np.zeros((SLOTS, len(languages)))
-            np.add.at(totals, slots[letters != 32], table[owner[letters != 32]])
+            use = letters != 32
+            totals = np.column_stack([np.bincount(slots[use], t[owner[use]], SLOTS) for t in table.T])
             grams.append(_evidence(totals))
             seen.append(totals.sum(axis=1) > 0)
         return cls(languages, {w: i for i, w in enumerate(words)}, _evidence(table), grams, seen)
@@ -90,9 +90,9 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = 2000, vocabulary: int = 20_000,
+    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = 2000, vocabulary: int = 50_000,
 ) -> LanguageModel:
-    """Learn from about ``rows`` documents of each language and their ``vocabulary`` most frequent words.
+    """Learn from about ``rows`` documents of each language and its ``vocabulary`` most frequent words.
 
     Rows with a null language or text teach nothing.  Without any usable row the model knows no
     language and calls every text undetermined.
@@ -101,8 +101,10 @@ def fit_language_model(
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     sample = known.sampleBy("lang", {k: min(1.0, rows / n) for k, n in sizes.items()}, seed=17)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word")
-    return LanguageModel.of_counts(counts.limit(vocabulary * max(1, len(sizes))).toPandas())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    counts = words.groupBy("lang", "word").count().withColumn("place", place).where(F.col("place") <= vocabulary)
+    # Arrow columns take a fraction of the memory that collected rows would.
+    return LanguageModel.of_counts(counts.select("lang", "word", "count").toArrow().to_pandas())
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:

@@ -222,6 +222,14 @@ def test_language_held_out(spark, data_dir):
     assert {tuple(r[0]) for r in odd.select(language_of(odd, model)).collect()} == {("und", 0.0)}
 
 
+def test_each_language_keeps_its_own_most_frequent_words(spark):
+    rows = [("common", " ".join(WORDS[:20]))] * 50 + [("rare", " ".join(WORDS[30:40] + WORDS[30:34]))]
+    model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"), vocabulary=4)
+    assert model.languages == ["common", "rare"]
+    assert set(model.rows) == {*sorted(WORDS[:20])[:4], *WORDS[30:34]}
+    assert model.predict(" ".join(WORDS[30:34]))[0] == "rare"
+
+
 @pytest.mark.parametrize(("score", "column"), [(score_quality, "quality"), (score_toxicity, "toxic")])
 def test_classifiers_held_out(spark, data_dir, score, column):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
