@@ -7,7 +7,6 @@ trained from a small table of labelled URLs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -21,21 +20,64 @@ GRAM_LENGTHS = (3, 4, 5)
 #: The log odds that a URL of which no n-gram is known is to be blocked.
 UNKNOWN = -1.0
 
-#: Name parts of hosts that are to be blocked; made up as training examples, like all below.
-BLOCKED_NAMES = (
-    "casino-win", "online-casino", "casino", "adult-x", "adult", "xxx-video", "porn-tube", "sex-chat", "poker-bonus",
-    "bet-slots", "cheap-pills", "free-money", "spam-offers", "ads-track", "ad-clicks", "free-bets", "live-bets", "warez-crack", "malware-download",
+#: Made-up site names and paths of the kinds that are to be blocked: gambling, adult, pharmacy spam,
+#: advertising and tracking, scams, malware and pirated software.
+BLOCKED_NAMES = """
+royal-casino casinoparadise luckycasino24 vegas-slots slotsmania megajackpot jackpotcity777 pokerkings online-poker-room
+roulette-live bet4goals sportsbetting-tips betmaster nobetlimit bingobonus blackjackvip gambling-hub freespins-daily
+betting-odds-pro livebets24 pornhive free-porn-clips hotpornvideos sexcams-live sexdating-now sexyteens xxxmovies xxx-gallery
+nudegirls nude-celebs escorts-city eroticstories hentai-world milfdates camgirls-online adultvideos adult-dating fetish-club
+buy-viagra viagra-online cialis-shop cheapmeds discount-pills dietpills-now pillstore rx-no-prescription steroids-direct
+weightloss-miracle adserver adclicks popup-ads clicktracker ads-delivery trackingpixel adtraffic banner-ads bannerexchange
+adnetwork-media free-iphone-winner win-prizes-now getrichquick easy-money-online fastcash-loans payday-loans-now crypto-doubler
+bitcoin-giveaway replica-watches fake-rolex cheap-handbags-outlet spam-mailer bulk-email-lists seo-backlinks-cheap
+free-downloads-crack crackedsoftware keygen-serials warezworld torrent-warez free-movies-stream malware-drop trojan-kit
+phishing-login account-verify-secure virus-alert-fix
+""".split()
+BLOCKED_PATHS = (
+    "", "/", "/bonus/free-spins", "/join-now.html", "/videos/xxx/page4", "/order/viagra-100mg", "/click.php", "/ads/banner/468x60.js",
+    "/download/crack-keygen.exe", "/slots/jackpot", "/live-sex/cams", "/claim-your-prize",
+)
+#: Made-up names and paths of ordinary sites, some with words that look like those above.
+ORDINARY_NAMES = """
+riverside-library stadtbibliothek-lindental cityhospital northfield-school westbrook-college university-press physics-institute
+museum-of-glass kunstmuseum-altstadt musee-des-arts biblioteca-central ayuntamiento-villanueva mairie-saint-loup
+gemeinde-oberdorf county-council essex-walks middlesex-history sussexgardens daily-courier morningherald evening-gazette
+thelocalpost nachrichten-heute lejournalregional noticias-del-valle weather-service wetterdienst-nord meteo-alpes
+openstreetatlas hiking-trails mountain-club bergwandern radreisen cycle-tracks running-club footballarchive chess-academy
+rowing-association tennisverein gardeners-almanac botanic-garden seedcatalogue orchard-notes beekeepers birdwatching
+veterinary-clinic family-doctor dentistry-today pharmacology-review nursing-journal adult-education-centre publichealth
+cookbook-corner grandmas-recipes rezeptwelt cuisine-facile recetas-caseras bakery-on-the-hill coffee-roasters teahouse
+brewery-guide winegrowers cheesemakers fishmarket python-notes learn-statistics math-lectures compiler-blog linux-handbook
+database-weekly opensource-foundation electronics-lab robotics-workshop astronomy-club geology-maps ocean-research
+climate-data history-of-science medieval-manuscripts archive-of-letters poetry-review shortstories bookshop-am-markt
+children-books theatre-royal opera-house filmfestival jazzconcerts guitar-lessons violin-makers choir-society photo-journal
+architecture-forum carpentry-tips home-repair knitting-patterns furniture-design railway-timetable ferry-lines airport-info
+travel-diaries hotel-seeblick camping-du-lac consumer-advice legal-aid tax-office pension-fund savings-bank insurance-guide
+job-centre parliament-records election-results refugee-help firebrigade charity-shop church-parish betterhomes bethel-church
+additive-manufacturing addison-quarterly cockpit-simulator analysis-weekly scunthorpe-notes grapefruit-farm
+""".split()
+ORDINARY_PATHS = (
+    "", "/", "/about", "/news/2021/03/council-meeting", "/en/articles/1542", "/de/seite/27.html", "/fr/histoire/", "/es/noticias/88",
+    "/docs/install.html", "/recipes/apple-cake", "/opening-hours", "/blog/post-12",
+)
+#: Beginnings and ends of hosts, and paths, that both kinds have alike; without a path, the kind's own are used.
+PLACES = (
+    ("www.", ".com", None), ("", ".org", "/page/12"), ("blog.", ".net", "/en/7/"), ("m.", ".example.com", "/index.html"),
+    ("", ".de", None), ("www.", ".example.org", ""), ("shop.", ".info", "/de/31.html"), ("", ".example.net", "/fr/205"),
 )
-#: Parts that ordinary names are joined from, two at a time.
-ORDINARY_PARTS = ("th", "er", "in", "on", "at", "nd", "tion", "news", "city", "book", "garden", "museum", "wh", "re")
 
 
 def example_urls() -> pd.DataFrame:
-    """The labelled training table: ``host``, ``path``, ``blocked``; names under usual prefixes and paths."""
-    kinds = [(name, 1) for name in BLOCKED_NAMES] + [(a + b, 0) for a, b in product(ORDINARY_PARTS, repeat=2)]
-    places = [("www.", ".example.com", "/en/12"), ("m.", ".example.org", "/de/7/"), ("blog.", ".example.net", "/fr/9.html"), ("", ".example.org", "")]
+    """The labelled training table: ``host``, ``path``, ``blocked``; each name in all places."""
+    kinds = ((BLOCKED_NAMES, BLOCKED_PATHS, 1), (ORDINARY_NAMES, ORDINARY_PATHS, 0))
     return pd.DataFrame(
-        [(a + name + b, path, label) for (name, label), (a, b, path) in product(kinds, places)],
+        [
+            (before + name + after, paths[(i + k) % len(paths)] if path is None else path, label)
+            for names, paths, label in kinds
+            for i, name in enumerate(names)
+            for k, (before, after, path) in enumerate(PLACES)
+        ],
         columns=["host", "path", "blocked"],
     )
 
@@ -51,7 +93,7 @@ def gram_slots(host: str, path: str) -> np.ndarray:
     return np.fromiter({xxhash.xxh32_intdigest(g.encode("utf-8", "replace")) % SLOTS for g in grams}, np.int64)
 
 
-def fit_url_model(examples: pd.DataFrame, steps: int = 300, rate: float = 2.0, penalty: float = 1e-4) -> np.ndarray:
+def fit_url_model(examples: pd.DataFrame, steps: int = 1000, rate: float = 0.1, penalty: float = 1e-4) -> np.ndarray:
     """Weights of the regularised logistic regression, the last is the constant.
 
     Classes count by what is at stake, not by their examples: ordinary URLs, which are commoner,
@@ -60,14 +102,13 @@ def fit_url_model(examples: pd.DataFrame, steps: int = 300, rate: float = 2.0, p
     slots = [gram_slots(h, p) for h, p in zip(examples["host"], examples["path"], strict=True)]
     row = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
     column = np.concatenate(slots)
-    scale = 1 / np.sqrt(np.bincount(row))
     label, weights = examples["blocked"].to_numpy(), np.zeros(SLOTS + 1)
     weights[-1] = UNKNOWN
     share = np.where(label == 1, 1 / 3 / max(1, label.sum()), 2 / 3 / max(1, (1 - label).sum()))
     for _ in range(steps):
-        score = np.bincount(row, weights[column]) * scale + weights[-1]
+        score = np.bincount(row, weights[column]) + weights[-1]
         error = (1 / (1 + np.exp(-score)) - label) * share
-        weights[:-1] -= rate * (np.bincount(column, (error * scale)[row], SLOTS) + penalty * weights[:-1])
+        weights[:-1] -= rate * (np.bincount(column, error[row], SLOTS) + penalty * weights[:-1])
     return weights
 
 
@@ -113,7 +154,7 @@ def judge_urls(
     @F.pandas_udf("double")
     def blocked(hosts: pd.Series, paths: pd.Series) -> pd.Series:
         found = [gram_slots(h, p) for h, p in zip(hosts, paths, strict=True)]
-        total = np.array([shared.value[s].sum() / np.sqrt(max(1, len(s))) for s in found], float)
+        total = np.array([shared.value[s].sum() for s in found], float)
         return pd.Series(1 / (1 + np.exp(-total - shared.value[-1])))
 
     urls = pages.select(F.col(id_col), F.col(url_col).alias("url"))

@@ -24,7 +24,7 @@ from brewlake.llm.repeated_text import remove_repeats
 from brewlake.llm.sharding import shard_documents
 from brewlake.llm.simhash import find_near_copies, spanning_links
 from brewlake.llm.toxicity import score_toxicity
-from brewlake.llm.urls import judge_urls
+from brewlake.llm.urls import BLOCKED_NAMES, ORDINARY_NAMES, judge_urls
 
 SCHEMA = "doc_id long, text string, lang string, score string, kept string, node int, size string, id string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so", "na") for b in ("b", "d", "n", "r", "st", "l", "m", "p", "ck")]
@@ -212,6 +212,19 @@ def test_url_rules_and_classifier(spark):
     assert (got[0].host, got[0].path) == ("a.example.com", "/en/1") and (got[7].host, got[8].path) == ("", "")
 
 
+def test_urls_of_names_outside_the_training_table(spark):
+    # Made-up hosts.
+    blocked = """grandcasino-monte casino-bonus-club slot-machines-free betting-tips24 porntube-hd sexchat-free xxxclips adultfriends
+        viagra-discount cheap-cialis pills-express adserving-media clicktracking warez-portal keygen-download escort-service""".split()
+    ordinary = """townlibrary state-university kunsthalle-seestadt village-school gardening-tips morning-post hospital-trust recetas-del-sur
+        chess-circle railway-museum statistics-course sailing-school pottery-studio dairy-farm essexcricket translation-office""".split()
+    assert not {*blocked, *ordinary} & {*BLOCKED_NAMES, *ORDINARY_NAMES}
+    df = spark.createDataFrame([(i, f"https://www.{n}.net/page/3") for i, n in enumerate(blocked + ordinary)], "page_id long, url string")
+    found = {r.page_id: r.verdict == "block" for r in judge_urls(df, []).collect()}
+    assert sum(found[i] for i in range(16)) >= 13
+    assert sum(found[i] for i in range(16, 32)) <= 1
+
+
 def test_language_held_out(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = fit_language_model(docs.where("doc_id % 2 = 0"))
