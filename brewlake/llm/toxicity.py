@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that serve as patterns.
 STEMS = (4, 5, 6, 7, 8)
+#: Distinct toxic texts that a term must occur in, so that a few copies of one text make no voter.
+FEWEST = 5
+#: Standard deviations by which a term must be commoner in toxic texts than by chance.
+ABOVE_CHANCE = 4
 #: Words that are insults on their own; they vote even where no label has shown them.
 INSULTS = ("idiot", "moron", "scum", "stupid", "pathetic", "disgusting", "worthless", "loser", "trash", "clown")
 
@@ -31,7 +35,7 @@ def terms_of(text: str | None) -> set[str]:
 
 @dataclass
 class Voters:
-    """Terms that vote, and the classifier's weight for each vote; ``bias`` without any."""
+    """Terms with the voter each belongs to, and the classifier's weight for each voter; ``bias`` without any vote."""
 
     terms: dict[str, int]
     weights: np.ndarray
@@ -52,17 +56,6 @@ class Voters:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def choose_voters(counts: pd.DataFrame, toxic: int, clean: int, most: int) -> list[str]:
-    """The terms that speak up most for toxicity: ``counts`` has ``term``, ``in_toxic``, ``in_clean``.
-
-    A term must occur in a fiftieth of the toxic rows, so that a few copies of one text make no voter.
-    """
-    rate = (counts["in_toxic"] + 0.1) / (toxic + 1), (counts["in_clean"] + 0.1) / (clean + 1)
-    gain = counts["in_toxic"] * np.log(rate[0] / rate[1])
-    good = counts.assign(gain=gain)[(counts["in_toxic"] >= max(5, toxic / 50)) & (rate[0] > 20 * rate[1])]
-    return good.sort_values(["gain", "term"], ascending=[False, True])["term"].head(most).tolist()
-
-
 def posterior_labels(votes: np.ndarray, by_hand: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """How likely each row of 0/1 ``votes`` is toxic, by a generative model of the voters.
 
@@ -108,27 +101,38 @@ def fit_linear(votes: np.ndarray, label: np.ndarray, penalty: float = 0.05, step
 
 
 def fit_voters(
-    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int = 4000, most: int = 300,
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int = 4000,
 ) -> Voters:
-    """Learn from about ``rows`` labelled documents of each class; at most ``most`` terms vote."""
+    """Learn from about ``rows`` labelled documents of each class.
+
+    All terms vote that are commoner in toxic texts than chance explains, however rare they are.
+    Terms of exactly the same documents, such as a word and its beginnings, are one voter.
+    """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
     # The sample has a bounded number of rows, so it can be sent to every task.
     sample = marks.sampleBy("label", {k: min(1.0, rows / n) for k, n in sizes.items()}, seed=17)
     seen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    seen = seen.dropDuplicates(["label", "text"])
 
     @F.pandas_udf("array<string>")
     def terms(texts: pd.Series) -> pd.Series:
         return pd.Series([sorted(terms_of(t)) for t in texts], dtype=object)
 
-    each = seen.select("label", F.explode(terms("text")).alias("term"))
+    each = seen.select("id", "label", F.explode(terms("text")).alias("term"))
+    toxic, clean = (min(rows, sizes.get(k, 0)) for k in (1, 0))
+    chance = toxic / max(1, toxic + clean)
+    expected = F.col("documents") * chance
     counts = each.groupBy("term").agg(
-        F.sum("label").alias("in_toxic"), F.sum(1 - F.col("label")).alias("in_clean"),
-    ).where("in_toxic >= 3 and in_toxic > in_clean")
-    counts = counts.orderBy(F.desc(F.col("in_toxic") - F.col("in_clean")), "term").limit(20 * most).toPandas()
-    chosen = choose_voters(counts, min(rows, sizes.get(1, 0)), min(rows, sizes.get(0, 0)), most)
-    index = {t: i for i, t in enumerate(dict.fromkeys([*INSULTS, *chosen]))}
-    voters = Voters(index, np.full(len(index), 8.0), -4.0)  # without labels, any vote is enough
+        F.sum("label").alias("in_toxic"), F.count("*").alias("documents"), F.bit_xor(F.xxhash64("id")).alias("holders"),
+    ).where((F.col("in_toxic") >= FEWEST) & (F.col("in_toxic") > expected + ABOVE_CHANCE * F.sqrt(expected * (1 - chance))))
+    chosen = counts.select("term", "holders").toPandas().sort_values("term")
+    index = dict(zip(chosen["term"], pd.factorize(chosen["holders"])[0].tolist(), strict=True))
+    size = len(set(index.values()))
+    for word in INSULTS:
+        if word not in index:
+            index[word], size = size, size + 1
+    voters = Voters(index, np.full(size, 8.0), -4.0)  # without labels, any vote is enough
 
     @F.pandas_udf("array<int>")
     def vote(texts: pd.Series) -> pd.Series:
@@ -137,11 +141,11 @@ def fit_voters(
     cast = seen.select("label", vote("text").alias("votes")).toPandas()
     if cast["label"].nunique() < 2:
         return voters
-    votes = np.zeros((len(cast), len(index)))
+    votes = np.zeros((len(cast), size))
     for row, found in enumerate(cast["votes"]):
         votes[row, list(found)] = 1
     label, alone = posterior_labels(votes, cast["label"].to_numpy())
-    weights, bias = fit_linear(np.vstack([votes, np.eye(len(index))]), np.concatenate([label, alone]))
+    weights, bias = fit_linear(np.vstack([votes, np.eye(size)]), np.concatenate([label, alone]))
     # An insult that the sample lacks has no evidence against it and keeps its vote.
     weights[votes.sum(axis=0) == 0] = 4.0 - bias
     return Voters(index, weights, bias)

@@ -254,6 +254,22 @@ def test_classifiers_held_out(spark, data_dir, score, column):
     assert all(0 <= r.score <= 1 for r in score(odd, labels.limit(0)).collect())
 
 
+@pytest.fixture(scope="module")
+def rare_insults(spark):
+    """Made-up documents: a fifth are toxic, each by one of 60 made-up insults, which are in 10 documents each."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(WORDS, k=12)) + (f" {WORDS[i % 60]}qo" if i < 600 else "") for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return docs, docs.selectExpr("doc_id", "int(doc_id < 600) as toxic")
+
+
+def test_rare_insults_make_a_document_toxic(spark, rare_insults):
+    docs, labels = rare_insults
+    scored = score_toxicity(docs, labels.where("doc_id % 600 >= 60 or doc_id >= 600")).where("doc_id < 60 or doc_id >= 2400").collect()
+    assert np.mean([r.score >= 0.5 for r in scored if r.doc_id < 60]) > 0.9
+    assert np.mean([r.score >= 0.5 for r in scored if r.doc_id >= 2400]) < 0.05
+
+
 def test_empty_tables_give_empty_results(empty):
     definition = tokenizer_definition(os.environ["TOKENIZER_DIR"])
     for result in (find_copies(empty), remove_repeats(empty), shard_documents(empty), find_near_copies(empty), pack_documents(empty, definition)):
