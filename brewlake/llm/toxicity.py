@@ -23,8 +23,18 @@ STEMS = (4, 5, 6, 7, 8)
 FEWEST = 5
 #: Standard deviations by which a term must be commoner in toxic texts than by chance.
 ABOVE_CHANCE = 4
-#: Words that are insults on their own; they vote even where no label has shown them.
-INSULTS = ("idiot", "moron", "scum", "stupid", "pathetic", "disgusting", "worthless", "loser", "trash", "clown")
+#: Common insults in four languages.  Together they are one voter, so that what the labels teach about
+#: some of them holds for all.
+INSULTS = frozenset("""
+arsehole asshole bastard bigot bitch blockhead bonehead brat buffoon coward creep cretin crook degenerate dickhead dimwit dipshit
+dolt douchebag dullard dumb dumbass dunce fool freak fucker halfwit hypocrite idiot idiots ignoramus imbecile jackass jerk liar loser
+losers lowlife lunatic maggot moron morons motherfucker nitwit numbskull parasite pervert pig prick psycho rat retard scoundrel scum
+scumbag shithead simpleton slob slut snake sucker stupid swine thug twat twit vermin wanker weasel weirdo whore wimp
+abschaum arschloch blödmann depp dummkopf dreckskerl drecksau hurensohn idioten miststück penner schlampe schwachkopf schweinehund
+trottel vollidiot volltrottel wichser
+abruti abrutie bouffon connard connasse crétin débile enculé enfoiré imbécile ordure pourriture salaud salope
+baboso bastardo cabrón capullo desgraciado estúpido estúpida gilipollas idiota imbécil malparido pendejo puta tarado zorra
+""".split())
 
 
 def terms_of(text: str | None) -> set[str]:
@@ -35,7 +45,10 @@ def terms_of(text: str | None) -> set[str]:
 
 @dataclass
 class Voters:
-    """Terms with the voter each belongs to, and the classifier's weight for each voter; ``bias`` without any vote."""
+    """Terms with the voter each belongs to, and the classifier's weight for each voter; ``bias`` without any vote.
+
+    Voter 0 speaks up for any word of the built-in lexicon.
+    """
 
     terms: dict[str, int]
     weights: np.ndarray
@@ -46,7 +59,7 @@ class Voters:
 
     def votes(self, text: str | None) -> set[int]:
         words = set(WORD.findall(text.lower())) if text else set()
-        found = {self.terms[w] for w in words & self.terms.keys()}
+        found = {self.terms[w] for w in words & self.terms.keys()} | ({0} if words & INSULTS else set())
         for n, stems in self.stems.items():
             found |= {stems[w] for w in {w[:n] for w in words} & stems.keys()}
         return found
@@ -127,11 +140,8 @@ def fit_voters(
         F.sum("label").alias("in_toxic"), F.count("*").alias("documents"), F.bit_xor(F.xxhash64("id")).alias("holders"),
     ).where((F.col("in_toxic") >= FEWEST) & (F.col("in_toxic") > expected + ABOVE_CHANCE * F.sqrt(expected * (1 - chance))))
     chosen = counts.select("term", "holders").toPandas().sort_values("term")
-    index = dict(zip(chosen["term"], pd.factorize(chosen["holders"])[0].tolist(), strict=True))
-    size = len(set(index.values()))
-    for word in INSULTS:
-        if word not in index:
-            index[word], size = size, size + 1
+    index = dict(zip(chosen["term"], (pd.factorize(chosen["holders"])[0] + 1).tolist(), strict=True))
+    size = len(set(index.values())) + 1
     voters = Voters(index, np.full(size, 8.0), -4.0)  # without labels, any vote is enough
 
     @F.pandas_udf("array<int>")
@@ -146,8 +156,8 @@ def fit_voters(
         votes[row, list(found)] = 1
     label, alone = posterior_labels(votes, cast["label"].to_numpy())
     weights, bias = fit_linear(np.vstack([votes, np.eye(size)]), np.concatenate([label, alone]))
-    # An insult that the sample lacks has no evidence against it and keeps its vote.
-    weights[votes.sum(axis=0) == 0] = 4.0 - bias
+    # Without a word of the lexicon in the sample, nothing is known of its vote.
+    weights[votes.sum(axis=0) == 0] = 0
     return Voters(index, weights, bias)
 
 

@@ -270,6 +270,13 @@ def test_rare_insults_make_a_document_toxic(spark, rare_insults):
     assert np.mean([r.score >= 0.5 for r in scored if r.doc_id >= 2400]) < 0.05
 
 
+def test_a_listed_insult_weighs_what_the_labels_teach(spark, rare_insults):
+    docs, labels = rare_insults
+    asked = spark.createDataFrame([(9000, "kab idiot lod"), (9001, "kab kabqo lod")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_toxicity(docs.union(asked), labels).where("doc_id >= 9000").collect()}
+    assert score[9000] < 0.5 < score[9001]  # the labels never show a listed word
+
+
 def test_empty_tables_give_empty_results(empty):
     definition = tokenizer_definition(os.environ["TOKENIZER_DIR"])
     for result in (find_copies(empty), remove_repeats(empty), shard_documents(empty), find_near_copies(empty), pack_documents(empty, definition)):
