@@ -13,6 +13,8 @@ from brewlake.sources.lake import ensure_checkpoint_dir
 
 #: Odd multiplier of the polynomial that joins word hashes into window hashes.
 WINDOW_BASE = 0x9E3779B97F4A7C15
+#: ASCII capitals become small; other ASCII characters than letters and digits part words.
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def session(df: DataFrame) -> SparkSession:
@@ -34,6 +36,11 @@ def hash_remainder(id_col: str, modulus: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(0)) % modulus
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text: letters, digits and all that isn't ASCII, with A-Z made small."""
+    return text.translate(WORD_BYTES).split()
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """The 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))

@@ -11,8 +11,11 @@ from brewlake.llm.common import hash_remainder
 from brewlake.llm.decontamination import find_leaks
 from brewlake.llm.exact_dedup import find_copies
 from brewlake.llm.language import fit_language_model, language_of
+from brewlake.llm.licences import find_licences
 from brewlake.llm.packing import pack_documents
+from brewlake.llm.periodic_runs import find_periodic_runs
 from brewlake.llm.quality import score_quality
+from brewlake.llm.ranked_search import search_documents
 from brewlake.llm.repeated_text import remove_repeats
 from brewlake.llm.sharding import shard_documents
 from brewlake.llm.simhash import find_near_copies
@@ -24,6 +27,9 @@ URL_RULES = (
     (ALLOW, "com/"), (BLOCK, "example.com/en/"), (ALLOW, "www.example.com/en/"), (BLOCK, "net/es/"), (BLOCK, "net/fr/"),
 )
 
+#: Notices that are counted; others only add labels.
+COUNTED_LICENCES = ("apache", "gpl", "mit")
+
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the largest identifier among its exact copies."""
@@ -95,3 +101,39 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself word for word, its most repetitive passage, and checksums of the rest.
+
+    The most repetitive passage holds its period most often; of equal ones the first, then that of the shortest period.
+    """
+    found = find_periodic_runs(docs)
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"),
+    )))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))), "")
+    found = found.withColumn("most", most)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"), F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences each document names or quotes, and where it names the three most usual ones."""
+    found = find_licences(read_table(spark, folder, "documents"))
+    counted = F.filter("notices", lambda n: n["label"].isin(*COUNTED_LICENCES))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.withColumn("counted", counted).select(
+        "doc_id", "n_words", F.size("counted").cast("long").alias("n_base"),
+        F.array_min("counted.start").alias("first_word"), F.array_max("counted.start").alias("last_word"),
+        joined(F.col("counted.label")).alias("base_labels"), joined(F.concat("notices.label", "spans.label")).alias("labels"),
+        F.when(F.size("notices") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.covered"), F.lit(0.0))).alias("score"),
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
