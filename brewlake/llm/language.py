@@ -7,15 +7,15 @@ seen, which makes the method work for endings and stems of words it never met.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 LONGEST = 4
 #: Slots for hashed n-grams of each length.
@@ -90,9 +90,9 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = 2000, vocabulary: int = 50_000,
+    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", rows: int = 2000,
 ) -> LanguageModel:
-    """Learn from about ``rows`` documents of each language and its ``vocabulary`` most frequent words.
+    """Learn from every word of about ``rows`` documents of each language.
 
     Rows with a null language or text teach nothing.  Without any usable row the model knows no
     language and calls every text undetermined.
@@ -101,10 +101,8 @@ def fit_language_model(
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     sample = known.sampleBy("lang", {k: min(1.0, rows / n) for k, n in sizes.items()}, seed=17)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    counts = words.groupBy("lang", "word").count().withColumn("place", place).where(F.col("place") <= vocabulary)
     # Arrow columns take a fraction of the memory that collected rows would.
-    return LanguageModel.of_counts(counts.select("lang", "word", "count").toArrow().to_pandas())
+    return LanguageModel.of_counts(words.groupBy("lang", "word").count().toArrow().to_pandas())
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:

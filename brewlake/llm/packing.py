@@ -32,20 +32,27 @@ PIECE = "length int, ids_crc32 long, doc_tokens long"
 class WordTokenizer:
     """Encodes word by word and remembers what it has seen.
 
-    For tokenizers that ignore case, drop white space, and part letters from punctuation.  Texts are
-    UTF-8; ids come as little-endian unsigned 32-bit integers.
+    For tokenizers that ignore case, drop white space, and part letters from punctuation.  A text that holds a
+    special token's string gets that token there, and is encoded as a whole.  Texts are UTF-8; ids come as
+    little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
+        # Small letters may spell a special token that the text does not hold.
+        self.tokenizer.encode_special_tokens = True
         for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
             self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
 
     def encode(self, text: bytes) -> bytes:
+        if any(token in text for token in self.special):
+            self.tokenizer.encode_special_tokens = False
+            ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         words = text.lower().split()
         new = set(words).difference(self.known)
         if new:

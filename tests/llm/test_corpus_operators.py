@@ -36,6 +36,7 @@ def _documents() -> list[tuple]:
     texts = [prose(rng.randint(1, 120)) for _ in range(60)]
     passage = prose(30)
     texts += [f"{prose(20)} {passage} {prose(15)}" for _ in range(8)] + [texts[3]] * 5 + [texts[7] + " end"] * 2
+    texts += ["end <|endoftext|> of text", "ka<|startoftext|>lo", "KA<|EndOfText|>lo"]
     texts += [None, "", "", " \n\t ", "...", "Ünï cödé " * 20, prose(30_000), passage, prose(13), "a"]
     ids = [-4, 10**12, *range(100, 98 + len(texts))]
     rng.shuffle(texts)
@@ -179,7 +180,6 @@ def test_a_text_shorter_than_the_benchmark_item_is_compared_as_a_whole(spark):
 def test_packing_keeps_every_token(docs, rows):
     definition = tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t, *_ in rows}
     pieces = pack_documents(docs, definition, capacity=512).collect()
     tokens, sequences = defaultdict(int), defaultdict(list)
@@ -231,15 +231,15 @@ def test_language_held_out(spark, data_dir):
     test = docs.where("doc_id % 2 = 1 and lang is not null")
     right = test.select((language_of(test, model)["lang_pred"] == test["lang"]).cast("int").alias("right"))
     assert right.selectExpr("avg(right)").first()[0] > 0.97
-    odd = spark.createDataFrame([(None,), ("",), ("12 34 !",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 34 !",), ("½ ² ٣ Ⅷ",)], "text string")
     assert {tuple(r[0]) for r in odd.select(language_of(odd, model)).collect()} == {("und", 0.0)}
 
 
-def test_each_language_keeps_its_own_most_frequent_words(spark):
+def test_every_word_of_every_language_counts(spark):
     rows = [("common", " ".join(WORDS[:20]))] * 50 + [("rare", " ".join(WORDS[30:40] + WORDS[30:34]))]
-    model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"), vocabulary=4)
+    model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"))
     assert model.languages == ["common", "rare"]
-    assert set(model.rows) == {*sorted(WORDS[:20])[:4], *WORDS[30:34]}
+    assert set(model.rows) == {*WORDS[:20], *WORDS[30:40]}
     assert model.predict(" ".join(WORDS[30:34]))[0] == "rare"
 
 
