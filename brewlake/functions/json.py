@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,14 +12,45 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A field with a number, and all before it since the last match; ``\\G`` and the possessive groups pass strings whole.
+_NUMBER_FIELD = (
+    r'\G((?:[^"]++|"(?:[^"\\]++|\\.)*+"(?!\s*+:\s*+[-0-9]))*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+)(-?[0-9][0-9.eE+\-]*+)'
+)
+#: Numbers that are printed in another way than they may be written: those with a fraction, an exponent or a leading zero.
+_REPRINTED = r":\s*-?(?:[0-9]+[.eE]|0)"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a costly value that is computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def strict_value(payload: Column | str, ddl: str) -> Column:
     """The text read as exactly one JSON value of type ``ddl``; null for anything else.
 
-    ``from_json`` stops after the first value and takes single quotes.  Read as the only element
-    of an array, text with anything behind its value is malformed or has a second element.
+    ``ddl`` is an array of text, or a struct with a text field ``id``.  ``from_json`` stops after the first value.
+    So the text is read as the first of two elements of an array, of which the second is a checksum of the text: if
+    anything stands behind the text's value, the array ends early, is malformed or has other elements.
+    """
+    text = _col(payload)
+    seal = F.hex(F.xxhash64(text))
+    is_array = ddl.startswith("array")
+    last = F.concat(F.lit(',["' if is_array else ',{"id":"'), seal, F.lit('"]]' if is_array else '"}]'))
+    both = F.from_json(F.concat(F.lit("["), text, last), f"array<{ddl}>", _OPTIONS)
+    whole = lambda b: (F.size(b) == 2) & ((b[1][0] if is_array else b[1]["id"]) == seal)
+    return once(both, lambda b: F.when(whole(b), b[0]))
+
+
+def quoted_numbers(payload: Column | str, ddl: str) -> Column:
+    """The JSON object read as the struct ``ddl`` with each number as the text it was written as.
+
+    ``from_json`` reads a number into a text field by printing it anew: ``35.2570`` becomes ``35.257``.  Here every
+    number in a field is first put in quotes.  Null if the text has no number that could change.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _col(payload), F.lit("]")), f"array<{ddl}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(wrapped) == 1, wrapped[0])
+    text = _col(payload)
+    quoted = F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
+    return F.when(text.rlike(_REPRINTED), F.from_json(quoted, ddl, _OPTIONS))
 
 
 def top_level_keys(payload: Column | str) -> Column:
@@ -35,31 +68,6 @@ def has_field(payload: Column | str, field: str) -> Column:
     return F.coalesce(F.array_contains(top_level_keys(payload), F.lit(field)), F.lit(False))
 
 
-def number_literal(payload: Column | str, field: str, parsed: Column) -> Column:
-    """The literal text of a JSON number standing in a text field, when it may matter.
-
-    ``from_json`` reads a number into a string column by re-printing it; integers come
-    back as written, but a decimal such as ``35.2570`` comes back as ``35.257``.  Only a
-    parsed value printed like a decimal (digits, then ``.`` or ``E``) can have changed, so
-    only then is the literal searched for in the payload; otherwise this is null.  The
-    pattern may also meet a nested field of the same name, so where the two texts differ
-    the field's own value must be a number.
-    """
-    literal = F.regexp_extract(_col(payload), '"' + field + '"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)', 1)
-    own_kind = json_value_kind(F.try_parse_json(_col(payload)), field)
-    return F.when(parsed.rlike("^-?[0-9]+[.E]"), F.when((literal == parsed) | (own_kind != "STRING"), literal))
-
-
-def exact_number_text(parsed: Column, literal: Column) -> Column:
-    """``parsed``, or the payload's literal when it denotes the same number.
-
-    The null test comes first so that the numeric comparison, which parses text as a
-    double, only runs for the few values that have a literal.
-    """
-    same_number = (literal != F.lit("")) & (literal.try_cast("double") == parsed.try_cast("double"))
-    return F.when(literal.isNull(), parsed).when(same_number, literal).otherwise(parsed)
-
-
 def json_value_kind(variant: Column, field: str) -> Column:
     """Kind of a top-level field's value ('STRING', 'BIGINT', 'BOOLEAN', 'VOID' for null, ...).
 

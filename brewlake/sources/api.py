@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewlake.functions.json import strict_value
+from brewlake.functions.json import once, strict_value
+from brewlake.sources.lake import ensure_checkpoint_dir
 
 MAX_ATTEMPTS = 3
 # Seconds waited after the first and after the second failed attempt.
@@ -72,10 +73,9 @@ def body_elements(body: Column) -> Column:
     Reading an array as text leaves objects as they are but drops the quotes of text elements and
     turns JSON null into SQL null, so arrays that hold anything but objects are printed anew.
     """
-    elements = strict_value(body, "array<string>")
-    plain = F.exists(elements, lambda e: F.coalesce(~F.startswith(e, F.lit("{")), F.lit(True)))
+    plain = lambda elements: F.exists(elements, lambda e: F.coalesce(~F.startswith(e, F.lit("{")), F.lit(True)))
     printed = F.transform(F.try_parse_json(body).cast("array<variant>"), lambda e: F.coalesce(F.to_json(e), F.lit("null")))
-    return F.when(plain, printed).otherwise(elements)
+    return once(strict_value(body, "array<string>"), lambda elements: F.when(plain(elements), printed).otherwise(elements))
 
 
 def _stop_and_first_bad(elements: Column) -> tuple[Column, Column]:
@@ -107,9 +107,12 @@ def paginate(pages: DataFrame) -> DataFrame:
     The stop page is the lowest succeeded page whose body is an empty JSON array.  The
     feed is ``ok`` when every page before it succeeded with an array body; otherwise the
     earliest bad page decides (``failed_page`` or ``bad_body``); with no bad page and no
-    stop page it is ``no_end``.  ``records`` holds the parsed array of each page.
+    stop page it is ``no_end``.  ``records`` holds the parsed array of each page and takes the place of its
+    body.  It is written to the shared checkpoint folder, so that the log is read and parsed once, though
+    feeds are judged before their records can be returned.
     """
-    p = _with_records(pages)
+    ensure_checkpoint_dir(pages.sparkSession)
+    p = _with_records(pages).drop("body").checkpoint()
     stop, bad = _stop_and_first_bad(_elements())
     feeds = p.groupBy(*FEED_KEY).agg(stop.alias("stop_page"), bad.alias("bad"))
     status = _feed_status(F.col("stop_page"), F.col("bad"))

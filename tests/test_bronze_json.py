@@ -104,3 +104,25 @@ def test_response_bodies_are_whole_arrays_and_elements_keep_their_json_form(spar
     bodies = ['[{"id":"1"}] x', "[]x", '{"a":1}', "[]", '["a",null,{"b":"c"}]']
     df = spark.createDataFrame([(b,) for b in bodies], "body string").select(body_elements(F.col("body")).alias("e"))
     assert [r.e for r in df.collect()] == [None, None, None, [], ['"a"', "null", '{"b":"c"}']]
+
+
+def test_nothing_may_stand_behind_or_beside_the_object(spark):
+    # Deliberately broken lines.
+    broken = ['{"id":"a"}] junk', '{"id":"a"}} junk', '{"id":"a"},{"id":"b"}] x', '{"id":"a","latitude":NaN}', '{"id":"a","latitude":Infinity}', '{"id":"a"}]']
+    rows = _scan(spark, broken)
+    assert len(rows) == len(broken) and all(r[f] is None for r in rows.values() for f in RAW_FIELDS)
+    bodies = spark.createDataFrame([("[]] x",), ('[{"id":"a"}]]',), ('[{"id":"a"}],[]',), ("[NaN]",)], "body string")
+    assert [r.e for r in bodies.select(body_elements(F.col("body")).alias("e")).collect()] == [None] * 4
+
+
+def test_numbers_are_kept_as_their_own_field_has_them(spark):
+    # Made-up numbers and texts that look like them.
+    rows = _scan(spark, [
+        '{"x":{"latitude":1.5},"latitude":1.50}', '{"latitude":1.50,"x":{"latitude":1.5}}', '{"latitude":1e400,"longitude":-0,"phone":0.10}',
+        '{"name":"say \\"latitude\\": 2.50, ok","latitude": 2.5 ,"city":"c:\\\\"}', '{"street":{"n":1.25},"latitude":7.00}',
+        '{"postal_code":12345678901234567890123,"name":"' + "a: 1.0 " * 20000 + '"}',
+    ])
+    assert [rows[n].latitude for n in range(1, 6)] == ["1.50", "1.50", "1e400", "2.5", "7.00"]
+    assert (rows[3].longitude, rows[3].phone) == ("-0", "0.10")
+    assert (rows[4].name, rows[4].city) == ('say "latitude": 2.50, ok', "c:\\")
+    assert rows[5].street == '{"n":1.25}' and rows[6].postal_code == "12345678901234567890123"
