@@ -374,31 +374,34 @@ def _lake(spark: SparkSession, name: str, folder: str):
 def sink_bronze_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Land every run that passes fetch and payload checks as JSON lines, then read it back."""
     from brewlake.functions.runs import ingestion_date_of
-    from brewlake.sources.lake import read_bronze, write_bronze
+    from brewlake.sources.lake import computed_once, read_bronze, write_bronze
 
     records, ok_runs = _fetched(spark, folder)
     gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
     landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
     lake = _lake(spark, "sink_bronze_jsonl", folder)
-    write_bronze(landed, lake, runs=_api(spark, folder))
+    with computed_once(landed) as kept:
+        write_bronze(kept, lake, runs=_api(spark, folder))
     return read_bronze(spark, lake).join(gate, "run_id", "left_semi")
 
 
 def sink_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver of every landed run partitioned by country and state slug; read it back."""
-    from brewlake.sources.lake import read_silver, write_silver
+    from brewlake.sources.lake import computed_once, read_silver, write_silver
 
     lake = _lake(spark, "sink_silver_partitioned", folder)
-    write_silver(_silver(spark, folder), lake, _run_ids(spark, folder))
+    with computed_once(_silver(spark, folder)) as rows:
+        write_silver(rows, lake, _run_ids(spark, folder))
     return read_silver(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
 
 
 def sink_gold_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write gold of every landed run under its run id; read it back."""
-    from brewlake.sources.lake import read_gold, write_gold
+    from brewlake.sources.lake import computed_once, read_gold, write_gold
 
     lake = _lake(spark, "sink_gold_parquet", folder)
-    write_gold(_gold(spark, folder), lake, _run_ids(spark, folder))
+    with computed_once(_gold(spark, folder)) as rows:
+        write_gold(rows, lake, _run_ids(spark, folder))
     return read_gold(spark, lake).join(_run_ids(spark, folder), "run_id", "left_semi")
 
 
@@ -446,6 +449,17 @@ def bronze_reprocess_runs(spark: SparkSession, folder: str) -> DataFrame:
     return reprocess_runs(_bronze(spark, folder), _lake(spark, "bronze_reprocess_runs", folder))
 
 
+def atomic_run_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every landed run in a new lake, silver, gold and record at once; what its readers find."""
+    from brewlake.plans.medallion import publish_runs, published_totals
+    from brewlake.sources.lake import fresh_folder
+    from brewlake.sources.published import PublishedLake
+
+    published = PublishedLake(spark, fresh_folder(spark, "published"))
+    publish_runs(_bronze(spark, folder), published)
+    return published_totals(published)
+
+
 def restart_unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Finish landed runs whose current record is not a success (or that left none)."""
     from brewlake.plans.recovery import restart_unfinished

@@ -4,7 +4,8 @@ All runs of a batch go through one plan keyed by ``run_id``: silver is built onc
 persisted, the gates of every run are computed together, and only runs whose gates
 passed are written (a semi join on the passing run ids).  Each run then gets one record
 in the run table, on success and on failure, so a failure leaves only what was written
-before it.  Writes replace the processed runs only.
+before it: a run that succeeded earlier and fails now loses its earlier bronze, silver and
+gold.  Writes replace the processed runs only.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from brewlake.sources import api
 from brewlake.sources.bronze import parse_records, scan_bronze_json
 from brewlake.sources.fetch import PageFetcher, fetch_feeds
 from brewlake.sources.lake import Lake, ensure_checkpoint_dir, write_bronze, write_gold, write_run_records, write_silver
+from brewlake.sources.published import PublishedLake
 
 API_ARRIVAL = ("feed", "page", "pos")
 GOLD_NO_LOCATION = "Gold layer does not contain any distinct location."
@@ -143,9 +145,10 @@ def _finish(silver, gold, outcomes: DataFrame, lake: Lake, timer: _Timer, starte
     outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         timer.run("transform_and_quality_seconds", outcomes.count)
-        passed = outcomes.where("_success").select("run_id")
-        timer.run("silver_write_seconds", lambda: write_silver(silver.join(passed, "run_id", "left_semi"), lake, passed))
-        timer.run("gold_write_seconds", lambda: write_gold(gold.join(passed, "run_id", "left_semi"), lake, passed))
+        passed, every = outcomes.where("_success").select("run_id"), outcomes.select("run_id")
+        # A run that fails now loses what it wrote when it succeeded before, so that data and record agree.
+        timer.run("silver_write_seconds", lambda: write_silver(silver.join(passed, "run_id", "left_semi"), lake, every))
+        timer.run("gold_write_seconds", lambda: write_gold(gold.join(passed, "run_id", "left_semi"), lake, every))
         write_run_records(_run_records(outcomes, lake, started, timer.marks, fetch_checked), lake)
         # One row per run, kept in the shared checkpoint folder so the caller's result no
         # longer depends on the persisted silver and gold released below.
@@ -167,6 +170,34 @@ def reprocess_runs(bronze_lines: DataFrame, lake: Lake) -> DataFrame:
     return _finish(silver, gold, _outcome_columns(metrics, fetch_checked=False), lake, timer, started, False)
 
 
+def publish_runs(bronze_lines: DataFrame, published: PublishedLake) -> None:
+    """Build every run of ``bronze_lines`` and publish its silver, gold and record as one unit.
+
+    Gates and records are those of ``reprocess_runs``.  All runs of the call appear in the same moment.
+    """
+    started = dt.datetime.now(dt.timezone.utc)
+    timer = _Timer({})
+    silver, gold, metrics = _gate_silver_gold(scan_bronze_json(bronze_lines), BRONZE_ARRIVAL, bronze_lines.select("run_id").distinct())
+    outcomes = _outcome_columns(metrics, fetch_checked=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        timer.run("transform_and_quality_seconds", outcomes.count)
+        passed = outcomes.where("_success").select("run_id")
+        version = timer.run("silver_write_seconds", lambda: published.write_data(
+            silver.join(passed, "run_id", "left_semi"), gold.join(passed, "run_id", "left_semi")))
+        published.commit(_run_records(outcomes, Lake(published.root), started, timer.marks, False), version)
+    finally:
+        for kept in (outcomes, silver, gold):
+            kept.unpersist()
+
+
+def published_totals(published: PublishedLake) -> DataFrame:
+    """What readers of a published lake find of each run: its status, its rows in silver and gold, and its breweries."""
+    silver = published.read("silver").groupBy("run_id").agg(F.count("*").alias("silver_rows"))
+    gold = published.read("gold").groupBy("run_id").agg(F.count("*").alias("gold_rows"), F.sum("brewery_count").alias("brewery_total"))
+    every = published.records().select("run_id", "status").join(silver, "run_id", "left").join(gold, "run_id", "left")
+    return every.fillna(0, ["silver_rows", "gold_rows", "brewery_total"])
+
+
 def medallion_run(api_pages: DataFrame, lake: Lake) -> DataFrame:
     """Page every run of the response log, gate it, land bronze, build, gate and write."""
     started = dt.datetime.now(dt.timezone.utc)
@@ -185,7 +216,7 @@ def medallion_run(api_pages: DataFrame, lake: Lake) -> DataFrame:
         fetched = records.groupBy("run_id").agg(F.count(F.lit(1)).alias("fetched_records"))
         landed_runs = payload.where("payload_ok").select("run_id")
         landed = records.join(landed_runs, "run_id", "left_semi")
-        timer.run("bronze_write_seconds", lambda: write_bronze(landed.withColumn("ingestion_date", ingestion_date_of("run_id")), lake))
+        timer.run("bronze_write_seconds", lambda: write_bronze(landed.withColumn("ingestion_date", ingestion_date_of("run_id")), lake, runs=runs))
         raw = parse_records(landed.select("run_id", *API_ARRIVAL, "payload"))
         silver, gold, metrics = _gate_silver_gold(raw, API_ARRIVAL, runs)
         m = (runs.join(fetch, "run_id", "left").join(payload, "run_id", "left").join(fetched, "run_id", "left")

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.schema import (
-    GOLD_COLUMNS, GOLD_SCHEMA, RUN_RECORD_COLUMNS, RUN_RECORD_SCHEMA, SILVER_COLUMNS,
+    GOLD_COLUMNS, GOLD_DIMENSIONS, GOLD_SCHEMA, RUN_RECORD_COLUMNS, RUN_RECORD_SCHEMA, SILVER_COLUMNS,
     SILVER_LAYOUT, SILVER_SCHEMA,
 )
 
@@ -125,6 +128,16 @@ class Lake:
         return f"{self.runs}/run_id={run_id}"
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept by the executors for all steps of a write; what an executor loses is computed again."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def spread_for_write(df: DataFrame, keys: list[str], tiebreak: list) -> DataFrame:
     """Range-partition on the directory keys plus a row-level tiebreak before a
     partitioned write.
@@ -157,6 +170,7 @@ def read_partitions(spark: SparkSession, path: str, fmt: str, schema: T.StructTy
 def replace_runs(rows: DataFrame, path: str, keys: list[str], schema: T.StructType, fmt: str = "parquet", runs: DataFrame | None = None) -> None:
     """Write ``rows`` under their partition ``keys``, replacing each run in ``runs`` as a whole.
 
+    ``rows`` are read several times, so callers keep what is costly to compute (see ``computed_once``).
     One write replaces every directory that has rows.  A run that left some of its earlier
     directories, or has no rows at all any more, is then overwritten by itself.  ``keys`` starts with
     the keys that tell runs apart, the last of which is ``run_id``; ``runs`` (``run_id``) defaults to those of ``rows``.
@@ -212,7 +226,7 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def write_gold(gold: DataFrame, lake: Lake, runs: DataFrame | None = None) -> None:
     """Gold as Parquet under ``run_id=``, without further partitioning."""
-    out = spread_for_write(gold.select(*GOLD_COLUMNS), ["run_id"], ["country", "state", "city", "brewery_type"])
+    out = spread_for_write(gold.select(*GOLD_COLUMNS), ["run_id"], GOLD_DIMENSIONS)
     replace_runs(out, lake.gold, ["run_id"], GOLD_SCHEMA, runs=runs)
 
 

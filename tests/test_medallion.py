@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brewlake.plans.medallion import medallion_run, reprocess_runs
 from brewlake.plans.recovery import restart_unfinished, scheduled_runs
-from brewlake.sources.lake import Lake, read_run_records
+from brewlake.sources.lake import Lake, read_bronze, read_gold, read_run_records, read_silver
 from tests.rows import LINES_DDL, edge_payloads
 
 API_DDL = ("response_id long, run_id string, feed string, page int, per_page int, attempt int, requested_at timestamp, "
@@ -50,6 +50,19 @@ def test_failures_leave_only_what_was_written_before(spark, scratch):
     assert records["20260105T060000Z"].quality.silver["row_count"] == 2
 
 
+def test_a_run_that_fails_later_keeps_nothing_of_its_success(spark, scratch):
+    good = json.dumps([{"id": "1", "name": "A", "country": "X"}])
+    lake, first, other = Lake(scratch), "20260105T060000Z", "20260106T060000Z"
+    medallion_run(_api(spark, {r: [(1, good, None), (2, "[]", None)] for r in (first, other)}), lake)
+    again = medallion_run(_api(spark, {first: [(1, json.dumps([{"id": None}]), None), (2, "[]", None)]}), lake).collect()
+    assert [(r.run_id, r.failed_stage) for r in again] == [(first, "silver")]
+    assert [r.run_id for r in read_silver(spark, lake).collect()] == [r.run_id for r in read_gold(spark, lake).collect()] == [other]
+    assert {r.run_id: r.payload for r in read_bronze(spark, lake).collect()}[first] == '{"id":null}'
+    medallion_run(_api(spark, {first: [(1, None, "500")]}), lake)
+    assert [r.run_id for r in read_bronze(spark, lake).collect()] == [other]
+    assert {r.run_id: r.status for r in read_run_records(spark, lake).collect()} == {first: "FAILED", other: "SUCCESS"}
+
+
 def test_restart_finishes_unfinished_runs_once(spark, scratch):
     ok = [("ok", *r[1:]) for r in edge_payloads()]
     bad = [("bad", "20260101", "part-0.json", 1, json.dumps({"id": " ", "name": "x"}))]
