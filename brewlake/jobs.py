@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from brewlake.operators import aggregates as agg
 from brewlake.operators import cleaning, quality
-from brewlake.plans import crosswalk, dashboard, diagnostics, estimates, history, runs
+from brewlake.plans import crosswalk, dashboard, diagnostics, estimates, history, names, places, runs
 from brewlake.plans.silver import silver_transform as build_silver
 from brewlake.schema import LINE_KEY, RAW_FIELDS
 from brewlake.sources import api
@@ -285,6 +285,16 @@ def silver_latest_directory(spark: SparkSession, folder: str) -> DataFrame:
     return build_silver(parse_bronze(bronze.where(F.col("run_id") == F.lit(rid))))
 
 
+def nearest_breweries(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The nearest other breweries of each brewery in the current directory."""
+    return places.nearest_breweries(silver_latest_directory(spark, folder), k)
+
+
+def similar_brewery_names(spark: SparkSession, folder: str, least: float = 0.7) -> DataFrame:
+    """Pairs of brewery names of any run that are written almost alike."""
+    return names.similar_brewery_names(_silver(spark, folder), least)
+
+
 # Bronze diagnostics and estimates ---------------------------------------------------------
 
 def bronze_run_inventory(spark: SparkSession, folder: str) -> DataFrame:
