@@ -525,6 +525,14 @@ def stream_page_failures(spark: SparkSession, folder: str) -> DataFrame:
     return run_page_failures_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "stream_page_failures", folder))
 
 
+def api_outage_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outage of each feed, from its first failed attempt to the recovery."""
+    from brewlake.streaming.outages import run_outage_stream
+
+    lake = _lake(spark, "api_outage_sessions", folder)
+    return run_outage_stream(spark, f"{folder.rstrip('/')}/api_pages.parquet", lake, _stream_checkpoint(spark, "api_outage_sessions", folder))
+
+
 def stream_pages_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze landed from the response log read as a stream; equals the batch landing."""
     from brewlake.streaming.pages import run_pages_to_bronze_stream

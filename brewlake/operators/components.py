@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from brewlake.sources.lake import ensure_checkpoint_dir
 
+#: Tasks that the neighbours of one node are dealt to.
+PARTS = 64
+
 
 def _settled(df: DataFrame) -> DataFrame:
     """Cut the lineage at the shared checkpoint folder, so that plans don't grow with the rounds."""
@@ -15,9 +18,14 @@ def _settled(df: DataFrame) -> DataFrame:
 
 
 def _towards_smallest(arcs: DataFrame, larger_only: bool) -> DataFrame:
-    """Link each node's neighbours to the smallest of them and the node itself."""
-    smallest = arcs.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    moved = arcs.join(smallest, "a")
+    """Link each node's neighbours to the smallest of them and the node itself.
+
+    A node may have most of all neighbours, so they are dealt to ``PARTS`` tasks, each with its own smallest.
+    """
+    parted = arcs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    in_part = parted.groupBy("a", "part").agg(F.min("b").alias("m"))
+    smallest = in_part.groupBy("a").agg(F.min("m").alias("m")).withColumn("m", F.least("a", "m"))
+    moved = parted.join(in_part.select("a", "part").join(smallest, "a"), ["a", "part"])
     if larger_only:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = smallest.select("a", F.col("m").alias("b"))

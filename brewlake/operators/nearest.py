@@ -21,10 +21,13 @@ COARSER = 4
 
 
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
-    """The great-circle distance between two places given in degrees."""
+    """The great-circle distance between two places given in degrees, to the micrometre.
+
+    Without the last digits, which are noise, places equally far away are ties.
+    """
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
     chord = half(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half(lon, other_lon)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return F.round(2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))), 9)
 
 
 def _cube(side: float) -> list[Column]:

@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches end in the same state as the batch jobs, and resume cleanly."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from brewlake import jobs
 from brewlake.sources.lake import Lake
+from brewlake.sql import reference_sql
 from brewlake.streaming import bronze
 from brewlake.streaming.bronze import run_bronze_stream
+from brewlake.streaming.outages import STRETCHES, join_stretches, outages, run_outage_stream
 from brewlake.streaming.pages import run_page_failures_stream, run_pages_to_bronze_stream
 from tests import oracle
 
@@ -107,3 +110,33 @@ def test_bronze_stream_resumes_after_a_stop(spark, data_dir, scratch):
     tables = run_bronze_stream(spark, live, lake, cp, max_files_per_trigger=1)
     assert not oracle.diff(tables.read_silver(spark).collect(), jobs.silver_transform(spark, folder).collect())
     assert not oracle.diff(tables.read_gold(spark).collect(), jobs.gold_counts(spark, folder).collect())
+
+
+def test_outages_are_the_same_in_any_order_and_after_a_stop(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    want = oracle.duck_rows(folder, reference_sql("api_outage_sessions"))
+    files = sorted(glob.glob(_chunks(spark, f"{folder}/api_pages.parquet") + "/*.parquet"), reverse=True)
+    live, cp = tempfile.mkdtemp(prefix="brewlake-live-"), tempfile.mkdtemp(prefix="brewlake-cp-")
+    shutil.copy2(files[0], live)
+    early = run_outage_stream(spark, live, Lake(scratch), cp).collect()
+    assert early and oracle.diff(early, want)
+    for f in files[1:]:
+        shutil.copy2(f, live)
+    assert not oracle.diff(run_outage_stream(spark, live, Lake(scratch), cp, max_files_per_trigger=2).collect(), want)
+    assert not oracle.diff(run_outage_stream(spark, live, Lake(scratch), cp).collect(), want)
+
+
+def test_a_late_attempt_extends_joins_or_splits_an_outage(spark):
+    at = lambda n: (dt.datetime(2026, 1, 1 + n // 4, 6 * (n % 4)), n)  # four made-up attempts a day
+
+    def found(attempts):
+        rows = [("f", failed, at(n), at(n), 1, at(n)[0].strftime("%d")) for n, failed in attempts.items()]
+        df = spark.createDataFrame(rows, STRETCHES)
+        return sorted((r.first_response_id, r.failed_attempts, r.recovered_at and (r.recovered_at - at(0)[0]).total_seconds() // 21600)
+                      for r in outages(join_stretches(df, ["feed", "day"])).collect())
+
+    log = {0: True, 1: False, 3: True, 4: True, 12: True, 13: False}
+    assert found(log) == [(0, 1, 1), (3, 3, 13)]
+    assert found(log | {5: True, 14: True}) == [(0, 1, 1), (3, 4, 13), (14, 1, None)]
+    assert found(log | {8: False}) == [(0, 1, 1), (3, 2, 8), (12, 1, 13)]
+    assert found(log | {1: True}) == [(0, 5, 13)]
