@@ -9,12 +9,14 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.operators import aggregates as agg
 from brewlake.operators import cleaning, quality
-from brewlake.plans import crosswalk, dashboard, diagnostics, estimates, history, names, places, runs
+from brewlake.plans import changes, crosswalk, dashboard, diagnostics, estimates, history, names, periods, places, runs
 from brewlake.plans.silver import silver_transform as build_silver
 from brewlake.schema import LINE_KEY, RAW_FIELDS
 from brewlake.sources import api
@@ -100,6 +102,11 @@ def sort_gold(spark: SparkSession, folder: str) -> DataFrame:
     return agg.sort_gold(_gold(spark, folder))
 
 
+def location_type_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Brewery counts of each run at every level from all countries to the city, in total and per type."""
+    return agg.location_type_cube(_gold(spark, folder))
+
+
 # Layer metrics and gates ------------------------------------------------------------------
 
 def profile_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,6 +302,22 @@ def similar_brewery_names(spark: SparkSession, folder: str, least: float = 0.7)
     return names.similar_brewery_names(_silver(spark, folder), least)
 
 
+def snapshot_as_of(spark: SparkSession, folder: str, instant: dt.datetime | None = None) -> DataFrame:
+    """Store silver of all runs as changes, and rebuild the run in force at ``instant``, or every run, from these."""
+    from brewlake.sources.lake import fresh_folder
+
+    store = changes.ChangeStore(spark, fresh_folder(spark, "silver-changes"))
+    store.land(_silver(spark, folder), _run_ids(spark, folder))
+    return store.as_of(None if instant is None else F.lit(instant))
+
+
+def distinct_ids_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary of the ids of each run, and estimate from these how many ids each period had."""
+    lake = _lake(spark, "distinct_ids_any_period", folder)
+    periods.store_id_summaries(_records(spark, folder), _run_ids(spark, folder), f"{lake.root}/summaries")
+    return periods.distinct_ids_of_periods(spark, f"{lake.root}/summaries")
+
+
 # Bronze diagnostics and estimates ---------------------------------------------------------
 
 def bronze_run_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,3 +163,24 @@ def sort_detail(gold: DataFrame, by: Sequence[str] = ("run_id",), dims: Sequence
     order += [F.coalesce(F.col(c), F.lit("")).asc() for c in dims]
     order += [F.col(c).asc_nulls_first() for c in dims]
     return with_position(gold, by, order)
+
+
+def location_type_cube(gold: DataFrame) -> DataFrame:
+    """Each run's breweries, locations and types at every level from all countries to the city, in total and per type.
+
+    ``level`` and ``by_type`` tell the grouping; columns outside it are null, as are groups of a null value inside it.
+    """
+    levels = {"all": [], "country": ["country"], "state": ["country", "state"], "city": ["country", "state", "city"]}
+    # Null is a value of its own here, which grouping sets alone would mix with the totals.
+    location, kind = F.struct("country", "state", "city"), F.struct("brewery_type")
+    cells = gold.groupBy("run_id", *GOLD_DIMENSIONS).agg(F.sum("brewery_count").alias("n"))
+    cells = cells.withColumns({"location": location, "type": kind})
+    sets = [["run_id", *cols, *types] for cols in levels.values() for types in ([], ["brewery_type"])]
+    cube = cells.groupingSets([[F.col(c) for c in s] for s in sets], "run_id", *GOLD_DIMENSIONS).agg(
+        F.grouping_id().alias("grouping"), F.sum("n").alias("brewery_count"),
+        F.count_distinct("location").alias("locations"), F.count_distinct("type").alias("types"))
+    # Each bit of the grouping, from run_id to brewery_type, is 1 where a column is summed over.
+    bits = {15 - sum(8 >> i for i in range(len(cols))): level for level, cols in levels.items()}
+    place = F.shiftright("grouping", 1)
+    level = F.coalesce(*[F.when(place == (b >> 1), F.lit(name)) for b, name in bits.items()])
+    return cube.select("run_id", level.alias("level"), (F.col("grouping") % 2 == 0).alias("by_type"), *GOLD_DIMENSIONS, "brewery_count", "locations", "types")
