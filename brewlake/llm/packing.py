@@ -23,8 +23,9 @@ from tokenizers import Tokenizer
 
 from brewlake.llm.common import settled, shuffle_partitions
 
-#: Words whose ids a worker remembers; beyond, it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of words and ids that a worker remembers; beyond, it starts afresh.  Each entry takes about ENTRY more.
+REMEMBERED_BYTES = 64_000_000
+ENTRY = 180
 MARKS = frozenset((b".", b",", b"!", b"?", b":", b";"))
 PIECE = "length int, ids_crc32 long, doc_tokens long"
 
@@ -41,12 +42,14 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.held = 0  # bytes that they take
 
     def learn(self, words: list[bytes]) -> None:
         # Small letters may spell a special token that the text does not hold.
         self.tokenizer.encode_special_tokens = True
         for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
             self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
+            self.held += len(word) + 4 * len(found) + ENTRY
 
     def encode(self, text: bytes) -> bytes:
         if any(token in text for token in self.special):
@@ -56,14 +59,16 @@ class WordTokenizer:
         words = text.lower().split()
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) > REMEMBERED_WORDS:
+            if self.held > REMEMBERED_BYTES:
                 self.known.clear()
+                self.held = 0
                 new = set(words)
             # One mark behind a letter is a token of its own, so the word before it is all there is to encode.
             marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
             self.learn(list((new.difference(marked) | {w[:-1] for w in marked} | MARKS).difference(self.known)))
             for w in marked:
                 self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+                self.held += len(w) + len(self.known[w]) + ENTRY
         return b"".join(map(self.known.__getitem__, words))
 
 
