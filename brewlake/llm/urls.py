@@ -126,7 +126,7 @@ def longest_rule(rules: Sequence[tuple[str, str]]) -> Column:
     """A struct ``rule``, ``verdict`` of the longest of ``rules`` that fits columns host and path; else null.
 
     A rule is a verdict and a host followed by a path.  It fits that host and its subdomains where
-    the path starts with the rule's.  Of equally long rules that fit, the first given is taken.
+    the path starts with the rule's.  Of equally long rules that fit, the last given is taken.
     """
     chosen = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
