@@ -27,7 +27,7 @@ def _grams(text: str) -> list[np.ndarray]:
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     found, total = [], np.zeros(len(codes), np.uint64)
     for n in range(LONGEST):
-        total = total * np.uint64(0x100000001B3) + np.concatenate([np.zeros(n, np.uint64), codes[: len(codes) - n]])
+        total = total * np.uint64(0x100000001B3) + np.concatenate([np.zeros(n, np.uint64), codes])[: len(codes)]
         mixed = total * np.uint64(0x9E3779B97F4A7C15)
         found.append((mixed >> np.uint64(48)).astype(np.int32) % SLOTS)
     return found

@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from brewlake.llm.decontamination import find_leaks
 from brewlake.llm.exact_dedup import find_copies
 from brewlake.llm.jobs import URL_RULES, tokenizer_definition
-from brewlake.llm.language import fit_language_model, language_of
+from brewlake.llm.language import LanguageModel, fit_language_model, language_of
 from brewlake.llm.packing import pack_documents
 from brewlake.llm.quality import score_quality
 from brewlake.llm.repeated_text import remove_repeats
@@ -235,6 +236,12 @@ def test_language_held_out(spark, data_dir):
     assert {tuple(r[0]) for r in odd.select(language_of(odd, model)).collect()} == {("und", 0.0)}
 
 
+def test_single_unknown_letter_has_a_language():
+    counts = pd.DataFrame({"lang": ["de", "en"], "word": ["haus", "xenon"], "count": [1, 1]})
+    assert LanguageModel.of_counts(counts).predict("x")[0] == "en"
+    assert LanguageModel.of_counts(counts.assign(word="a")[:1]).predict("a") == ("de", 1.0)
+
+
 def test_every_word_of_every_language_counts(spark):
     rows = [("common", " ".join(WORDS[:20]))] * 50 + [("rare", " ".join(WORDS[30:40] + WORDS[30:34]))]
     model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"))
