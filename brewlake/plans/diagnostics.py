@@ -67,17 +67,12 @@ def bronze_unknown_fields(bronze_lines: DataFrame) -> DataFrame:
 
 def bronze_type_mismatches(bronze_lines: DataFrame) -> DataFrame:
     """Per run and raw field, lines whose value has the wrong JSON type (null is never wrong)."""
-    v = F.try_parse_json("payload")
-    checks = []
-    for f in RAW_TEXT_FIELDS:
-        kind = json_value_kind(v, f)
-        checks.append(F.when(kind.isNotNull() & ~kind.isin("STRING", "VOID"), F.lit(f)))
-    kind = json_value_kind(v, "is_closed")
-    checks.append(F.when(kind.isNotNull() & ~kind.isin("BOOLEAN", "VOID"), F.lit("is_closed")))
-    wrong = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    objects = bronze_lines.where(is_json_object("payload"))
-    rows = objects.select("run_id", F.explode(wrong).alias("field"))
-    return rows.groupBy("run_id", "field").agg(F.count(F.lit(1)).alias("line_count"))
+    # A column of its own, so that a line is parsed once for all fields.
+    parsed = bronze_lines.where(is_json_object("payload")).select("run_id", F.try_parse_json("payload").alias("_value"))
+    right = {**dict.fromkeys(RAW_TEXT_FIELDS, "STRING"), "is_closed": "BOOLEAN"}
+    wrong = {f: ~F.coalesce(json_value_kind(F.col("_value"), f), F.lit("VOID")).isin(kind, "VOID") for f, kind in right.items()}
+    counts = parsed.groupBy("run_id").agg(*[F.count_if(w).alias(f) for f, w in wrong.items()])
+    return counts.unpivot("run_id", list(wrong), "field", "line_count").where("line_count > 0")
 
 
 def duplicate_ids_by_run(records: DataFrame) -> DataFrame:

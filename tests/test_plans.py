@@ -34,3 +34,8 @@ def test_silver_read_prunes_partitions(spark, data_dir, scratch):
 def test_latest_directory_filter_reaches_scan(spark, data_dir):
     plan = _plan(jobs.silver_latest_directory(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"PushedFilters: \[IsNotNull\(run_id\), EqualTo\(run_id,", plan)
+
+
+def test_type_check_parses_each_line_once(spark, data_dir):
+    plan = jobs.bronze_type_mismatches(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"parse_?json", plan, re.IGNORECASE)) == 1
