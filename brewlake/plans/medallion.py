@@ -27,7 +27,7 @@ from brewlake.schema import RUN_OUTCOME_COLUMNS, RUN_RECORD_COLUMNS, STAGE_TIMIN
 from brewlake.sources import api
 from brewlake.sources.bronze import parse_records, scan_bronze_json
 from brewlake.sources.fetch import PageFetcher, fetch_feeds
-from brewlake.sources.lake import Lake, ensure_checkpoint_dir, write_bronze, write_gold, write_run_records, write_silver
+from brewlake.sources.lake import Lake, ensure_checkpoint_dir, of_runs, write_bronze, write_gold, write_run_records, write_silver
 from brewlake.sources.published import PublishedLake
 
 API_ARRIVAL = ("feed", "page", "pos")
@@ -147,8 +147,8 @@ def _finish(silver, gold, outcomes: DataFrame, lake: Lake, timer: _Timer, starte
         timer.run("transform_and_quality_seconds", outcomes.count)
         passed, every = outcomes.where("_success").select("run_id"), outcomes.select("run_id")
         # A run that fails now loses what it wrote when it succeeded before, so that data and record agree.
-        timer.run("silver_write_seconds", lambda: write_silver(silver.join(passed, "run_id", "left_semi"), lake, every))
-        timer.run("gold_write_seconds", lambda: write_gold(gold.join(passed, "run_id", "left_semi"), lake, every))
+        timer.run("silver_write_seconds", lambda: write_silver(of_runs(silver, passed), lake, every))
+        timer.run("gold_write_seconds", lambda: write_gold(of_runs(gold, passed), lake, every))
         write_run_records(_run_records(outcomes, lake, started, timer.marks, fetch_checked), lake)
         # One row per run, kept in the shared checkpoint folder so the caller's result no
         # longer depends on the persisted silver and gold released below.
@@ -183,7 +183,7 @@ def publish_runs(bronze_lines: DataFrame, published: PublishedLake) -> None:
         timer.run("transform_and_quality_seconds", outcomes.count)
         passed = outcomes.where("_success").select("run_id")
         version = timer.run("silver_write_seconds", lambda: published.write_data(
-            silver.join(passed, "run_id", "left_semi"), gold.join(passed, "run_id", "left_semi")))
+            of_runs(silver, passed), of_runs(gold, passed)))
         published.commit(_run_records(outcomes, Lake(published.root), started, timer.marks, False), version)
     finally:
         for kept in (outcomes, silver, gold):
@@ -207,7 +207,7 @@ def medallion_run(api_pages: DataFrame, lake: Lake) -> DataFrame:
     try:
         runs = api_pages.select("run_id").distinct()
         fetch = api.run_fetch_status(paged)
-        records = api.paged_records(paged).join(fetch.where("fetch_ok").select("run_id"), "run_id", "left_semi")
+        records = of_runs(api.paged_records(paged), fetch.where("fetch_ok"))
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
         timer.run("api_fetch_seconds", records.count)
         ok_runs = fetch.where("fetch_ok").select("run_id")
@@ -215,7 +215,7 @@ def medallion_run(api_pages: DataFrame, lake: Lake) -> DataFrame:
             "run_id", F.col("gate_passed").alias("payload_ok"), F.col("failed_rule").alias("payload_rule"))
         fetched = records.groupBy("run_id").agg(F.count(F.lit(1)).alias("fetched_records"))
         landed_runs = payload.where("payload_ok").select("run_id")
-        landed = records.join(landed_runs, "run_id", "left_semi")
+        landed = of_runs(records, landed_runs)
         timer.run("bronze_write_seconds", lambda: write_bronze(landed.withColumn("ingestion_date", ingestion_date_of("run_id")), lake, runs=runs))
         raw = parse_records(landed.select("run_id", *API_ARRIVAL, "payload"))
         silver, gold, metrics = _gate_silver_gold(raw, API_ARRIVAL, runs)

@@ -10,7 +10,7 @@ from brewlake.plans.medallion import medallion_run, reprocess_runs
 from brewlake.plans.runs import last_records
 from brewlake.schema import RUN_RECORD_COLUMNS
 from brewlake.sources.lake import (
-    Lake, ensure_checkpoint_dir, read_run_records, seed_run_records, write_run_records,
+    Lake, ensure_checkpoint_dir, of_runs, read_run_records, seed_run_records, write_run_records,
 )
 
 MAX_ATTEMPTS = 3
@@ -77,7 +77,7 @@ def scheduled_runs(api_pages: DataFrame, lake: Lake) -> DataFrame:
         notes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "attempt").text(lake.failures)
         if failed.count() == 0:
             break
-        pending = api_pages.join(failed.select("run_id"), "run_id", "left_semi")
+        pending = of_runs(api_pages, failed)
     every = attempts[0]
     for a in attempts[1:]:
         every = every.unionByName(a)

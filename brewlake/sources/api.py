@@ -116,7 +116,8 @@ def paginate(pages: DataFrame) -> DataFrame:
     stop, bad = _stop_and_first_bad(_elements())
     feeds = p.groupBy(*FEED_KEY).agg(stop.alias("stop_page"), bad.alias("bad"))
     status = _feed_status(F.col("stop_page"), F.col("bad"))
-    return p.join(feeds.select(*FEED_KEY, "stop_page", status.alias("feed_status")), FEED_KEY)
+    # One row per feed, sent to every task: dealt out by feed, all pages of a long one would meet in a single task.
+    return p.join(F.broadcast(feeds.select(*FEED_KEY, "stop_page", status.alias("feed_status"))), FEED_KEY)
 
 
 def measure_pages(pages: DataFrame, **figures: Column) -> DataFrame:

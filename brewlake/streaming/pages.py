@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from brewlake.functions.runs import ingestion_date_of, utc_day
 from brewlake.operators import quality
 from brewlake.sources import api
-from brewlake.sources.lake import LANDED_SCHEMA, Lake, ensure_checkpoint_dir, read_bronze, read_partitions, write_bronze
+from brewlake.sources.lake import LANDED_SCHEMA, Lake, ensure_checkpoint_dir, of_runs, read_bronze, read_partitions, write_bronze
 from brewlake.streaming.tables import read_or_empty, replace_partitions, stream_parquet
 
 API_PAGES_SCHEMA = T.StructType([
@@ -93,13 +93,13 @@ def _apply_pages(lake: Lake, batch: DataFrame) -> None:
     batch.write.mode("append").partitionBy("run_id").parquet(_root(lake, "pages/_log"))
     runs = batch.select("run_id").distinct()
     staged = read_or_empty(spark, _root(lake, "pages/_log"), API_PAGES_SCHEMA)
-    pages = staged.join(runs, "run_id", "left_semi").dropDuplicates(["response_id"])
+    pages = of_runs(staged, runs)
     paged = api.paginate(api.resolve_pages(pages)).persist()
     try:
         ok_runs = api.run_fetch_status(paged).where("fetch_ok").select("run_id")
-        records = api.paged_records(paged).join(ok_runs, "run_id", "left_semi")
-        gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed").select("run_id")
-        landed = records.join(gate, "run_id", "left_semi").withColumn("ingestion_date", ingestion_date_of("run_id"))
+        records = of_runs(api.paged_records(paged), ok_runs)
+        gate = quality.gate_outcome(quality.check_payload(records, ok_runs)).where("gate_passed")
+        landed = of_runs(records, gate).withColumn("ingestion_date", ingestion_date_of("run_id"))
         write_bronze(landed, lake, runs=runs)
     finally:
         paged.unpersist()

@@ -3,6 +3,8 @@
 import os
 import re
 
+import pytest
+
 from brewlake import jobs
 from brewlake.sources.lake import Lake, read_silver, write_silver
 
@@ -39,3 +41,13 @@ def test_latest_directory_filter_reaches_scan(spark, data_dir):
 def test_type_check_parses_each_line_once(spark, data_dir):
     plan = jobs.bronze_type_mismatches(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"parse_?json", plan, re.IGNORECASE)) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.sink_bronze_jsonl, jobs.sink_silver_partitioned])
+def test_rows_of_a_run_never_meet_in_one_task(spark, data_dir, job):
+    """Rows read back are not dealt out by run, even where Spark would not send the list of runs to every task by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(job(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

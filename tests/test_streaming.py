@@ -53,6 +53,21 @@ def test_bronze_stream_equals_batch_silver_and_gold(spark, data_dir, scratch):
     assert not oracle.diff(again.read_gold(spark).collect(), jobs.gold_counts(spark, folder).collect())
 
 
+def test_bronze_stream_takes_each_survivor_once(spark, data_dir, scratch, monkeypatch):
+    """A batch's survivors are not worked out anew for every table that they change."""
+    seen, clean = spark.sparkContext.accumulator(0), bronze.clean_location
+
+    @F.udf("string")
+    def counted(name):
+        seen.add(1)
+        return name
+
+    monkeypatch.setattr(bronze, "clean_location", lambda df: clean(df).withColumn("name", counted.asNondeterministic()("name")))
+    source = f"{data_dir}/sf0.001/bronze_lines.parquet"
+    tables = run_bronze_stream(spark, source, Lake(scratch), tempfile.mkdtemp(prefix="brewlake-cp-"))
+    assert seen.value == tables.read_silver(spark).count() > 0
+
+
 def test_page_streams_equal_batch(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.01"
     source = _chunks(spark, f"{folder}/api_pages.parquet")
