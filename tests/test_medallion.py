@@ -151,3 +151,10 @@ def test_scheduled_runs_retry_failures_and_mark_completions(spark, scratch):
     notes = spark.read.text(lake.failures).collect()
     assert sorted((n.run_id, n.attempt) for n in notes) == [("20260106T060000Z", a) for a in (1, 2, 3)]
     assert all("ids_present" in n.value for n in notes)
+
+
+def test_a_schedule_of_failing_runs_ends_with_their_failures(spark, scratch):
+    run = "20260105T060000Z"
+    out = scheduled_runs(_api(spark, {run: [(1, None, "500")]}), Lake(scratch)).collect()
+    assert [tuple(r) for r in out] == [(run, 3, "FAILED", "fetch", "failed_page")]
+    assert read_bronze(spark, Lake(scratch)).collect() == []
