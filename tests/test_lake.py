@@ -54,3 +54,14 @@ def test_a_rerun_leaves_nothing_of_the_run_it_replaces(spark, scratch):
     write_gold(agg.gold_counts(moved), lake, runs)
     assert [(r.run_id, r.state_partition) for r in read_silver(spark, lake).collect()] == [("back fill: 2", "elsewhere")]
     assert [r.run_id for r in read_gold(spark, lake).collect()] == ["back fill: 2"]
+
+
+def test_landing_nothing_leaves_a_readable_layer(spark, scratch):
+    row = ("20260101T000000Z", "20260101", "{}")
+    rows = spark.createDataFrame([row], "run_id string, ingestion_date string, payload string")
+    lake = Lake(scratch)
+    for _ in range(2):
+        write_bronze(rows.limit(0), lake, runs=rows)
+        assert read_bronze(spark, lake).select("run_id", "payload").collect() == []
+    write_bronze(rows, lake)
+    assert [tuple(r) for r in read_bronze(spark, lake).collect()] == [row]
