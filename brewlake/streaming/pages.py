@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from brewlake.functions.runs import ingestion_date_of, utc_day
 from brewlake.operators import quality
 from brewlake.sources import api
-from brewlake.sources.lake import LANDED_SCHEMA, Lake, ensure_checkpoint_dir, of_runs, read_bronze, read_partitions, write_bronze
+from brewlake.sources.lake import Lake, ensure_checkpoint_dir, of_runs, read_bronze, write_bronze
 from brewlake.streaming.tables import read_or_empty, replace_partitions, stream_parquet
 
 API_PAGES_SCHEMA = T.StructType([
@@ -118,6 +118,4 @@ def run_pages_to_bronze_stream(
     q = (log.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, epoch: _apply_pages(lake, df)).trigger(availableNow=True).start())
     q.awaitTermination()
-    if read_partitions(spark, lake.bronze, "text", LANDED_SCHEMA) is None:
-        return spark.createDataFrame([], "run_id string, ingestion_date string, payload string")
     return read_bronze(spark, lake)

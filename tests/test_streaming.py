@@ -155,3 +155,10 @@ def test_a_late_attempt_extends_joins_or_splits_an_outage(spark):
     assert found(log | {5: True, 14: True}) == [(0, 1, 1), (3, 4, 13), (14, 1, None)]
     assert found(log | {8: False}) == [(0, 1, 1), (3, 2, 8), (12, 1, 13)]
     assert found(log | {1: True}) == [(0, 5, 13)]
+
+
+def test_page_stream_without_a_complete_run_lands_nothing(spark, data_dir, scratch):
+    source = f"{tempfile.mkdtemp(prefix='brewlake-stream-src-')}/log"
+    spark.read.parquet(f"{data_dir}/sf0.001/api_pages.parquet").where("page = 1").write.parquet(source)
+    out = run_pages_to_bronze_stream(spark, source, Lake(scratch), tempfile.mkdtemp(prefix="brewlake-cp-"))
+    assert out.columns == ["run_id", "ingestion_date", "payload"] and out.collect() == []
