@@ -19,6 +19,7 @@ from brewlake.streaming.bronze import run_bronze_stream
 from brewlake.streaming.outages import STRETCHES, join_stretches, outages, run_outage_stream
 from brewlake.streaming.pages import run_page_failures_stream, run_pages_to_bronze_stream
 from tests import oracle
+from tests.rows import edge_lines
 
 
 def _chunks(spark, table_path, parts=3, order=None):
@@ -162,3 +163,12 @@ def test_page_stream_without_a_complete_run_lands_nothing(spark, data_dir, scrat
     spark.read.parquet(f"{data_dir}/sf0.001/api_pages.parquet").where("page = 1").write.parquet(source)
     out = run_pages_to_bronze_stream(spark, source, Lake(scratch), tempfile.mkdtemp(prefix="brewlake-cp-"))
     assert out.columns == ["run_id", "ingestion_date", "payload"] and out.collect() == []
+
+
+def test_a_new_silver_table_is_staged_once(spark, scratch):
+    source, cp = f"{scratch}/lines", f"{scratch}/progress"
+    edge_lines(spark).write.parquet(source)
+    tables = run_bronze_stream(spark, source, Lake(scratch), cp)
+    staged = spark.read.option("recursiveFileLookup", "true").schema("id string, name string, website_url string, is_closed boolean")
+    rows = staged.parquet(f"{cp}/staged/batch=0").where("name is not null").count()
+    assert rows == tables.read_silver(spark).where("name is not null").count() > 0
