@@ -43,7 +43,7 @@ def test_type_check_parses_each_line_once(spark, data_dir):
     assert len(re.findall(r"parse_?json", plan, re.IGNORECASE)) == 1
 
 
-@pytest.mark.parametrize("job", [jobs.sink_bronze_jsonl, jobs.sink_silver_partitioned])
+@pytest.mark.parametrize("job", [jobs.sink_bronze_jsonl, jobs.sink_silver_partitioned, jobs.bronze_bad_lines])
 def test_rows_of_a_run_never_meet_in_one_task(spark, data_dir, job):
     """Rows read back are not dealt out by run, even where Spark would not send the list of runs to every task by itself."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
