@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -23,10 +24,15 @@ from tokenizers import Tokenizer
 
 from brewlake.llm.common import settled, shuffle_partitions
 
-#: Bytes of words and ids that a worker remembers; beyond, it starts afresh.  Each entry takes about ENTRY more.
+#: Bytes of words and ids that a worker remembers; beyond, it forgets words not met lately.  Each entry takes about ENTRY more.
 REMEMBERED_BYTES = 64_000_000
 ENTRY = 180
-MARKS = frozenset((b".", b",", b"!", b"?", b":", b";"))
+MARKS = b".,!?:;*$&#%"
+#: A single mark between a letter and white space.  Setting it apart changes no token, and leaves fewer words to remember.
+MARK_BEHIND = re.compile(rb"([.,!?:;])(?<=[a-z].)(?=\s)")
+#: Letters of Western European languages.  None combines with another into a new one.
+LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+PLAIN = re.compile(f"[{LETTERS}]+").fullmatch
 PIECE = "length int, ids_crc32 long, doc_tokens long"
 
 
@@ -41,34 +47,62 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.letters = self.read_letters()
         self.known: dict[bytes, bytes] = {}
-        self.held = 0  # bytes that they take
-
-    def learn(self, words: list[bytes]) -> None:
+        self.older: dict[bytes, bytes] = {}  # known before the last time that ``known`` was full
+        self.held = 0  # bytes that ``known`` takes
+
+    def pieces(self, text: str) -> list[str]:
+        """What the model gets to see of a text, which the tokenizer first normalises and parts."""
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if self.tokenizer.pre_tokenizer else [normal]
+
+    def read_letters(self) -> dict[int, str]:
+        """What the model gets to see of each letter in ``LETTERS``; empty if words of them aren't read letter by letter."""
+        letters = {ord(c): "".join(self.pieces(c)) for c in LETTERS}
+        return letters if self.pieces(LETTERS) == [LETTERS.translate(letters)] else {}
+
+    def remember(self, word: bytes, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += len(word) + len(ids) + ENTRY
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words: those of plain letters by the model alone, all others by the whole tokenizer."""
+        texts = [word.decode() for word in words]
+        plain = list(filter(PLAIN, texts)) if self.letters else []
+        for text, piece in zip(plain, " ".join(plain).translate(self.letters).split(" ") if plain else (), strict=True):
+            found = [token.id for token in self.model.tokenize(piece)]
+            self.remember(text.encode(), struct.pack(f"<{len(found)}I", *found))
+        others = [text for text in texts if not PLAIN(text)] if plain else texts
         # Small letters may spell a special token that the text does not hold.
         self.tokenizer.encode_special_tokens = True
-        for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
-            self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
-            self.held += len(word) + 4 * len(found) + ENTRY
+        for text, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.remember(text.encode(), struct.pack(f"<{len(found)}I", *found.ids))
+
+    def recall(self, words: set[bytes]) -> set[bytes]:
+        """The words that are not known; those known earlier are remembered anew."""
+        new = words.difference(self.known)
+        again = [word for word in new if word in self.older]
+        for word in again:
+            self.remember(word, self.older.pop(word))
+        return new.difference(again)
 
     def encode(self, text: bytes) -> bytes:
         if any(token in text for token in self.special):
             self.tokenizer.encode_special_tokens = False
             ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
-        words = text.lower().split()
-        new = set(words).difference(self.known)
+        words = MARK_BEHIND.sub(rb" \1", text.lower()).split()
+        if self.held > REMEMBERED_BYTES // 2:
+            self.known, self.older, self.held = {}, self.known, 0
+        new = self.recall(set(words))
         if new:
-            if self.held > REMEMBERED_BYTES:
-                self.known.clear()
-                self.held = 0
-                new = set(words)
-            # One mark behind a letter is a token of its own, so the word before it is all there is to encode.
-            marked = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalpha()]
-            self.learn(list((new.difference(marked) | {w[:-1] for w in marked} | MARKS).difference(self.known)))
-            for w in marked:
-                self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
-                self.held += len(w) + len(self.known[w]) + ENTRY
+            # Marks behind a letter are parted from it, so both are encoded by themselves.
+            marked = {w: (bare, w[len(bare):]) for w in new if (bare := w.rstrip(MARKS)) != w and bare[-1:].isalpha()}
+            self.learn(self.recall(new.difference(marked).union(*marked.values())))
+            for w, (bare, marks) in marked.items():
+                self.remember(w, self.known[bare] + self.known[marks])
         return b"".join(map(self.known.__getitem__, words))
 
 
